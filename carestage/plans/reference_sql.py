@@ -44,12 +44,21 @@ def reference_sql(name: str) -> str:
                 order.append(d)
 
     visit(name)
-    body = _text(name).strip().rstrip(";")
+    body = _strip_comments(_text(name)).rstrip(";")
     if not order:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_text(d).strip().rstrip(';')}\n)" for d in order)
+    ctes = ",\n".join(f"{d} AS (\n{_strip_comments(_text(d)).rstrip(';')}\n)" for d in order)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
 
 
+def _strip_comments(sql: str) -> str:
+    lines = sql.strip().splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    return "\n".join(lines).strip()
+
+
 def all_reference_sql() -> dict[str, str]:
     return {n: reference_sql(n) for n in available()}
