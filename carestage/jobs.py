@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import quality, staging
+from carestage.plans import drugs, quality, staging
 
 JOBS = {
     "stage_prescriptions": staging.stage_prescriptions,
@@ -20,4 +20,21 @@ JOBS = {
     "range_check_violations": quality.range_check_violations,
     "quarantine_staged_rows": quality.quarantine_staged_rows,
     "row_count_reconciliation": quality.row_count_reconciliation,
+    "current_drug_rows": drugs.current_drug_rows,
+    "national_state_reconciliation": drugs.national_state_reconciliation,
+    "top_drugs_by_cost": drugs.top_drugs_by_cost,
+    "drug_class_spend": drugs.drug_class_spend,
+    "opioid_prescribing_by_state": drugs.opioid_prescribing_by_state,
+    "state_top_drugs": drugs.state_top_drugs,
+    "senior_share_by_drug": drugs.senior_share_by_drug,
+    "generic_brand_counts": drugs.generic_brand_counts,
+    "drug_cost_outliers": drugs.drug_cost_outliers,
+    "duplicate_drug_deliveries": drugs.duplicate_drug_deliveries,
+    "drug_name_variants": drugs.drug_name_variants,
+    "drug_class_claims_by_state": drugs.drug_class_claims_by_state,
+    "drug_cost_rollup": drugs.drug_cost_rollup,
+    "approx_distinct_drugs_by_state": drugs.approx_distinct_drugs_by_state,
+    "heavy_hitter_generics": drugs.heavy_hitter_generics,
+    "stratified_review_sample": drugs.stratified_review_sample,
+    "drug_cost_anomaly_model": drugs.drug_cost_anomaly_model,
 }

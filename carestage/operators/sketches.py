@@ -1,0 +1,63 @@
+"""Small-memory summaries: frequent items in one pass.
+
+:func:`frequent_items` runs the Misra-Gries summary inside each task
+(vectorised with pandas over Arrow batches) and merges the per-task
+summaries with an ordinary aggregation.  Each task keeps at most
+``capacity`` counters; an item's estimate undercounts its true count by at
+most ``rows / (capacity + 1)``, whatever the skew of the input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_TOTAL = "__rows"
+
+
+def _misra_gries(capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            seen += len(batch)
+            items = batch["item"].dropna()
+            if items.empty:
+                continue
+            counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                # Subtract the (capacity+1)-th largest count from every counter
+                # and drop the ones that reach zero: the Misra-Gries reduction.
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        out = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values, "rows": 0})
+        total = pd.DataFrame({"item": [None], "count": [0], "rows": [seen]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarise
+
+
+def frequent_items(df: DataFrame, item: str, capacity: int = 2000) -> DataFrame:
+    """Estimated counts of frequent values of ``item`` plus the exact row count.
+
+    Returns ``item``, ``estimated_rows`` and ``total_rows``.  Rows with a
+    NULL item count in ``total_rows`` only.  Items absent from the result
+    have fewer than ``total_rows / (capacity + 1)`` rows.
+    """
+    summaries = df.select(F.col(item).alias("item")).mapInPandas(
+        _misra_gries(capacity), "item string, count long, rows long"
+    )
+    merged = summaries.groupBy("item").agg(
+        F.sum("count").alias("estimated_rows"), F.sum("rows").alias(_TOTAL)
+    )
+    # The merged summary holds at most capacity x tasks rows, so a global
+    # window over it is small.
+    with_total = merged.withColumn("total_rows", F.sum(_TOTAL).over(Window.partitionBy()))
+    return with_total.where(F.col("item").isNotNull()).select(
+        F.col("item").alias(item),
+        F.col("estimated_rows").cast("bigint"),
+        F.col("total_rows").cast("bigint"),
+    )

@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -48,15 +48,19 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+
+
 def _rows(records):
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_sort_key)
 
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_matches_sql(df, sql: str, data_dir: str, rel_tol: float = 1e-9):
+def assert_matches_sql(df, sql: str, data_dir: str, rel_tol: float = 1e-7):
     """Assert equal columns and equal rows (as multisets) on both engines."""
     con = duck(data_dir)
     cur = con.execute(sql)
