@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import drugs, quality, staging
+from carestage.plans import drugs, hospitals, quality, staging
 
 JOBS = {
     "stage_prescriptions": staging.stage_prescriptions,
@@ -37,4 +37,14 @@ JOBS = {
     "heavy_hitter_generics": drugs.heavy_hitter_generics,
     "stratified_review_sample": drugs.stratified_review_sample,
     "drug_cost_anomaly_model": drugs.drug_cost_anomaly_model,
+    "hospital_directory_current": hospitals.hospital_directory_current,
+    "hospitals_by_state": hospitals.hospitals_by_state,
+    "hospital_type_ownership_cube": hospitals.hospital_type_ownership_cube,
+    "hospital_measure_scores": hospitals.hospital_measure_scores,
+    "top_hospitals_per_state": hospitals.top_hospitals_per_state,
+    "conflicting_provider_records": hospitals.conflicting_provider_records,
+    "hospital_geo_rollup": hospitals.hospital_geo_rollup,
+    "hospital_entity_resolution": hospitals.hospital_entity_resolution,
+    "predict_missing_ratings": hospitals.predict_missing_ratings,
+    "hospital_peer_groups": hospitals.hospital_peer_groups,
 }
