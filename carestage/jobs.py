@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import drugs, hospitals, quality, staging
+from carestage.plans import disease_codes, drugs, hospitals, quality, staging
 
 JOBS = {
     "stage_prescriptions": staging.stage_prescriptions,
@@ -47,4 +47,9 @@ JOBS = {
     "hospital_entity_resolution": hospitals.hospital_entity_resolution,
     "predict_missing_ratings": hospitals.predict_missing_ratings,
     "hospital_peer_groups": hospitals.hospital_peer_groups,
+    "codes_per_chapter": disease_codes.codes_per_chapter,
+    "code_ancestry": disease_codes.code_ancestry,
+    "disease_title_index": disease_codes.disease_title_index,
+    "grouping_rollup": disease_codes.grouping_rollup,
+    "title_near_duplicates": disease_codes.title_near_duplicates,
 }
