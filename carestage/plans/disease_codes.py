@@ -119,6 +119,8 @@ def title_near_duplicates(
     s = staged_disease_codes(spark, data_dir)
     code_ok = F.col("icd_code").isNotNull() & (F.col("icd_code") != "") & F.col("disease_title").isNotNull()
     rows = s.where(code_ok).select("icd_code", word_set("disease_title").alias("tokens")).distinct()
+    # a title without words has no defined similarity to anything
+    rows = rows.where(F.size("tokens") > 0)
     sets = rows.groupBy("tokens").agg(F.collect_set("icd_code").alias("codes"))
     sets = sets.withColumn("set_id", F.xxhash64("tokens"))
 
@@ -131,7 +133,7 @@ def title_near_duplicates(
     # candidate pairs of distinct word sets from banded MinHash
     n = bands * rows_per_band
     sig = F.array(*[minhash(F.col("tokens"), seed) for seed in range(n)])
-    keyed = sets.where(F.size("tokens") > 0).select("set_id", sig.alias("sig"))
+    keyed = sets.select("set_id", sig.alias("sig"))
     band_keys = keyed.select(
         "set_id",
         F.posexplode(
