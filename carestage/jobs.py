@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import disease_codes, drugs, hospitals, quality, staging
+from carestage.plans import disease_codes, drugs, hospitals, inpatient, outpatient, quality, staging
 
 JOBS = {
     "stage_prescriptions": staging.stage_prescriptions,
@@ -52,4 +52,20 @@ JOBS = {
     "disease_title_index": disease_codes.disease_title_index,
     "grouping_rollup": disease_codes.grouping_rollup,
     "title_near_duplicates": disease_codes.title_near_duplicates,
+    "combine_outpatient_years": outpatient.combine_outpatient_years,
+    "outpatient_apc_year_summary": outpatient.outpatient_apc_year_summary,
+    "outpatient_payment_trend": outpatient.outpatient_payment_trend,
+    "outpatient_charge_ratio_by_provider": outpatient.outpatient_charge_ratio_by_provider,
+    "outpatient_price_outliers": outpatient.outpatient_price_outliers,
+    "hospital_outpatient_profile": outpatient.hospital_outpatient_profile,
+    "unmatched_outpatient_providers": outpatient.unmatched_outpatient_providers,
+    "referral_region_summary": outpatient.referral_region_summary,
+    "outpatient_state_payment_quantiles": outpatient.outpatient_state_payment_quantiles,
+    "outpatient_payment_model": outpatient.outpatient_payment_model,
+    "ingest_inpatient_json": inpatient.ingest_inpatient_json,
+    "inpatient_drg_state_summary": inpatient.inpatient_drg_state_summary,
+    "inpatient_provider_drg_rank": inpatient.inpatient_provider_drg_rank,
+    "care_setting_totals": inpatient.care_setting_totals,
+    "inpatient_quarantine_report": inpatient.inpatient_quarantine_report,
+    "inpatient_duplicate_lines": inpatient.inpatient_duplicate_lines,
 }
