@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import disease_codes, drugs, hospitals, inpatient, outpatient, quality, staging
+from carestage.plans import disease_codes, drugs, hospitals, inpatient, outpatient, profiling, quality, staging
 
 JOBS = {
     "stage_prescriptions": staging.stage_prescriptions,
@@ -68,4 +68,9 @@ JOBS = {
     "care_setting_totals": inpatient.care_setting_totals,
     "inpatient_quarantine_report": inpatient.inpatient_quarantine_report,
     "inpatient_duplicate_lines": inpatient.inpatient_duplicate_lines,
+    "column_profile": profiling.column_profile,
+    "source_freshness": profiling.source_freshness,
+    "flag_token_profile": profiling.flag_token_profile,
+    "numeric_parse_failures": profiling.numeric_parse_failures,
+    "raw_schema_validation": profiling.raw_schema_validation,
 }

@@ -175,8 +175,11 @@ def publish_model(spark: SparkSession, view: str) -> DataFrame:
 
 
 def _stage_job(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
+    from carestage.plans.profiling import require_raw_schema
+
     table = MODEL_SOURCES[view]
     register_raw(spark, table, table_path(data_dir, table))
+    require_raw_schema(scan_source(spark, table), table)
     return publish_model(spark, view)
 
 
