@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import disease_codes, drugs, hospitals, inpatient, outpatient, profiling, quality, staging
+from carestage.plans import disease_codes, drugs, feed, hospitals, inpatient, outpatient, profiling, quality, staging
 
 JOBS = {
     "stage_prescriptions": staging.stage_prescriptions,
@@ -73,4 +73,9 @@ JOBS = {
     "flag_token_profile": profiling.flag_token_profile,
     "numeric_parse_failures": profiling.numeric_parse_failures,
     "raw_schema_validation": profiling.raw_schema_validation,
+    "feed_records": feed.feed_records,
+    "read_drug_api": feed.read_drug_api,
+    "sync_drug_feed": feed.sync_drug_feed,
+    "upsert_drug_feed": feed.upsert_drug_feed,
+    "drug_record_history": feed.drug_record_history,
 }
