@@ -20,6 +20,7 @@ from carestage.operators.latest import latest_per_key
 from carestage.operators.ranking import group_median, top_k_within_groups
 from carestage.operators.sketches import frequent_items
 from carestage.plans.staging import prescription_columns
+from carestage.session import ensure_checkpoint_dir
 from carestage.schemas import DRUG_BUSINESS_KEY, DRUG_VALUE_COLUMNS, EXTRACTED_AT, RAW_ID
 from carestage.sources.tables import read_table
 
@@ -250,11 +251,12 @@ def drug_cost_outliers(
     rows = st.select(
         "geo_desc", "drug_id", "gnrc_name", (F.col("tot_drug_cst") / F.col("tot_clms")).alias("cost_per_claim")
     )
-    sizes = rows.groupBy("gnrc_name").agg(F.count(F.lit(1)).alias("__n"))
-    medians = group_median(rows, ["gnrc_name"], "cost_per_claim", out_col="generic_median")
-    qualified = medians.join(sizes, "gnrc_name").where(
-        (F.col("__n") >= min_rows) & (F.col("generic_median") != 0)
+    ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
+    medians = group_median(
+        rows, ["gnrc_name"], "cost_per_claim", out_col="generic_median", count_col="__n", materialize=False
     )
+    qualified = medians.where((F.col("__n") >= min_rows) & (F.col("generic_median") != 0))
     joined = rows.join(qualified.select("gnrc_name", "generic_median"), "gnrc_name")
     return joined.where(F.col("cost_per_claim") >= factor * F.col("generic_median")).select(
         "geo_desc",

@@ -20,7 +20,7 @@ from carestage import functions as cf
 from carestage.operators.ranking import group_median
 from carestage.plans.hospitals import hospital_directory_current
 from carestage.schemas import OUTPATIENT_COLUMNS, OUTPATIENT_YEARS
-from carestage.session import run_folder
+from carestage.session import ensure_checkpoint_dir, run_folder
 from carestage.sources.tables import read_table
 
 COMBINED_COLUMNS = ("service_year",) + tuple(name for name, _ in OUTPATIENT_COLUMNS)
@@ -119,8 +119,9 @@ def outpatient_charge_ratio_by_provider(spark: SparkSession, data_dir: str) -> D
 
 def outpatient_price_outliers(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """Rows paid at least ``factor`` times the median payment of their class and year."""
-    d = _distinct_years(spark, data_dir).where(F.col("average_total_payments").isNotNull())
-    med = group_median(d, ["apc", "service_year"], "average_total_payments", out_col="median_payment")
+    ensure_checkpoint_dir(spark)
+    d = _distinct_years(spark, data_dir).where(F.col("average_total_payments").isNotNull()).checkpoint(eager=True)
+    med = group_median(d, ["apc", "service_year"], "average_total_payments", out_col="median_payment", materialize=False)
     j = d.join(med, ["apc", "service_year"])
     return j.where(F.col("average_total_payments") >= factor * F.col("median_payment")).select(
         "service_year",
