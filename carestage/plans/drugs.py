@@ -9,6 +9,8 @@ levels double counts, which :func:`national_state_reconciliation` shows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -72,16 +74,24 @@ def staged_with_geography(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_rows_of(raw: DataFrame) -> DataFrame:
-    """Latest delivery per (geo_level, geo_desc, drug_id); NULL drug ids dropped."""
-    staged = staged_with_geography(raw).where(F.col("drug_id").isNotNull())
-    staged = staged.select(*CURRENT_COLUMNS)
-    latest = latest_per_key(staged, ["geo_level", "geo_desc", "drug_id"], [EXTRACTED_AT, RAW_ID])
-    return latest.select(*CURRENT_COLUMNS)
+CURRENT_KEY = ("geo_level", "geo_desc", "drug_id")
+
+
+def current_rows_of(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest delivery per (geo_level, geo_desc, drug_id); NULL drug ids dropped.
+
+    ``columns`` limits the carried columns to what the caller needs (the key
+    and the audit columns are always kept), so the shuffle that picks the
+    latest delivery moves only those bytes.
+    """
+    keep = [c for c in CURRENT_COLUMNS if columns is None or c in columns or c in CURRENT_KEY or c in (RAW_ID, EXTRACTED_AT)]
+    staged = staged_with_geography(raw).where(F.col("drug_id").isNotNull()).select(*keep)
+    latest = latest_per_key(staged, list(CURRENT_KEY), [EXTRACTED_AT, RAW_ID])
+    return latest.select(*keep)
 
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rows_of(read_table(spark, data_dir, "medicare_data"))
+def current_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_rows_of(read_table(spark, data_dir, "medicare_data"), columns)
 
 
 def national(df: DataFrame) -> DataFrame:
@@ -106,7 +116,7 @@ def current_drug_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """National claims next to the sum of the drug's state rows, per drug."""
-    cur = current_rows(spark, data_dir)
+    cur = current_rows(spark, data_dir, ["tot_clms"])
     is_nat = F.col("geo_level") == NATIONAL
     is_state = F.col("geo_level") == STATE
     per_drug = cur.where(is_nat | is_state).groupBy("drug_id").agg(
@@ -128,7 +138,8 @@ def national_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_drugs_by_cost(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The ``limit`` national drugs with the highest total drug cost."""
-    nat = national(current_rows(spark, data_dir)).where(F.col("tot_drug_cst").isNotNull())
+    nat = national(current_rows(spark, data_dir, ["brnd_name", "gnrc_name", "tot_drug_cst", "tot_clms"]))
+    nat = nat.where(F.col("tot_drug_cst").isNotNull())
     top = nat.orderBy(F.col("tot_drug_cst").desc(), F.col("drug_id").asc()).limit(limit)
     w = Window.orderBy(F.col("tot_drug_cst").desc(), F.col("drug_id").asc())
     return top.select(
@@ -150,7 +161,7 @@ def _class_labels() -> F.Column:
 
 def drug_class_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """National claims and cost per drug class and each class's share of cost."""
-    nat = national(current_rows(spark, data_dir))
+    nat = national(current_rows(spark, data_dir, ["tot_clms", "tot_drug_cst", *[f for _, f in DRUG_CLASSES]]))
     all_label = "__all"
     exploded = nat.select(
         F.explode(F.concat(_class_labels(), F.array(F.lit(all_label)))).alias("drug_class"),
@@ -182,7 +193,7 @@ def drug_class_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opioid_prescribing_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: claims, opioid and long-acting opioid claims, opioid share."""
-    st = states(current_rows(spark, data_dir))
+    st = states(current_rows(spark, data_dir, ["tot_clms", "is_opioid_drug", "is_long_acting_opioid"]))
     out = st.groupBy("geo_desc").agg(
         F.count(F.lit(1)).cast("bigint").alias("drugs"),
         _sum0("tot_clms").cast("bigint").alias("total_claims"),
@@ -199,7 +210,8 @@ def opioid_prescribing_by_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def state_top_drugs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every state, the ``k`` drugs with the highest total drug cost."""
-    st = states(current_rows(spark, data_dir)).where(F.col("tot_drug_cst").isNotNull())
+    st = states(current_rows(spark, data_dir, ["brnd_name", "gnrc_name", "tot_drug_cst", "tot_clms"]))
+    st = st.where(F.col("tot_drug_cst").isNotNull())
     top = top_k_within_groups(
         st, ["geo_desc"], [F.col("tot_drug_cst").desc(), F.col("drug_id").asc()], k
     )
@@ -208,7 +220,8 @@ def state_top_drugs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def senior_share_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of national claims and cost that falls to beneficiaries 65 and over."""
-    nat = national(current_rows(spark, data_dir))
+    cols = ["brnd_name", "gnrc_name", "tot_clms", "ge65_tot_clms", "tot_drug_cst", "ge65_tot_drug_cst", "is_ge65_suppressed"]
+    nat = national(current_rows(spark, data_dir, cols))
     open_ = ~F.coalesce(F.col("is_ge65_suppressed"), F.lit(False))
     return nat.select(
         "drug_id",
@@ -228,7 +241,7 @@ def senior_share_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generic_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per generic name: brands, drugs, rows and national cost."""
-    cur = current_rows(spark, data_dir).where(F.col("gnrc_name").isNotNull())
+    cur = current_rows(spark, data_dir, ["brnd_name", "gnrc_name", "tot_drug_cst"]).where(F.col("gnrc_name").isNotNull())
     return cur.groupBy("gnrc_name").agg(
         F.count_distinct("brnd_name").cast("bigint").alias("brands"),
         F.count_distinct("drug_id").cast("bigint").alias("drugs"),
@@ -245,7 +258,7 @@ def drug_cost_outliers(
     The median is exact and computed per generic without collecting a
     generic's rows into one task (one generic may hold a tenth of the feed).
     """
-    st = states(current_rows(spark, data_dir)).where(
+    st = states(current_rows(spark, data_dir, ["gnrc_name", "tot_clms", "tot_drug_cst"])).where(
         (F.col("tot_clms") > 0) & F.col("tot_drug_cst").isNotNull() & F.col("gnrc_name").isNotNull()
     )
     rows = st.select(
@@ -318,7 +331,7 @@ def drug_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_class_claims_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims per state with one column per drug class."""
-    st = states(current_rows(spark, data_dir))
+    st = states(current_rows(spark, data_dir, ["tot_clms", *[f for _, f in DRUG_CLASSES]]))
     aggs = [
         _sum0(F.when(F.col(flag), F.col("tot_clms"))).cast("bigint").alias(f"{name}_claims")
         for name, flag in DRUG_CLASSES
@@ -328,7 +341,7 @@ def drug_class_claims_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """National cost and claims from brand to generic to grand total."""
-    nat = national(current_rows(spark, data_dir))
+    nat = national(current_rows(spark, data_dir, ["brnd_name", "gnrc_name", "tot_drug_cst", "tot_clms"]))
     r = nat.rollup("gnrc_name", "brnd_name").agg(
         F.grouping_id().alias("__g"),
         F.sum("tot_drug_cst").alias("cost"),
@@ -341,7 +354,7 @@ def drug_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_drugs_by_state(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per state: exact rows and HyperLogLog++ estimates of distinct drugs and generics."""
-    st = states(current_rows(spark, data_dir))
+    st = states(current_rows(spark, data_dir, ["gnrc_name"]))
     return st.groupBy("geo_desc").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct("drug_id", rsd).cast("bigint").alias("drugs"),
@@ -376,7 +389,7 @@ def stratified_review_sample(
     the smallest draws form the sample, which makes every subset of the
     stratum's size equally likely and the same seed give the same rows.
     """
-    st = states(current_rows(spark, data_dir))
+    st = states(current_rows(spark, data_dir, ["brnd_name", "gnrc_name", "tot_clms", "tot_drug_cst"]))
     draw = F.xxhash64(F.lit(seed), F.col("geo_level"), F.col("geo_desc"), F.col("drug_id"))
     top = top_k_within_groups(
         st.withColumn("__draw", draw), ["geo_desc"], [F.col("__draw"), F.col("drug_id")], per_state, "__pos"
@@ -392,7 +405,7 @@ def drug_cost_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     row's residual is scaled by the residual standard deviation; ``z_score``
     beyond +-3 marks an anomaly.
     """
-    st = states(current_rows(spark, data_dir))
+    st = states(current_rows(spark, data_dir, ["tot_drug_cst", "tot_clms", "tot_benes", "tot_30day_fills"]))
     feats = st.where(
         (F.col("tot_drug_cst") > 0) & (F.col("tot_clms") > 0) & (F.col("tot_30day_fills") > 0)
     ).select(

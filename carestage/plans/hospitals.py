@@ -67,7 +67,11 @@ def full_directory_of(staged: DataFrame) -> DataFrame:
 
 
 def directory_of(staged: DataFrame) -> DataFrame:
-    return full_directory_of(staged).select(*DIRECTORY_COLUMNS)
+    """The directory columns of the current record per normalised id."""
+    carried = [c for c in DIRECTORY_COLUMNS if c != "records"] + [EXTRACTED_AT]
+    keyed = with_norm_id(staged).select(*carried)
+    latest = latest_per_key(keyed, ["norm_provider_id"], [EXTRACTED_AT, RAW_ID], count_as="records")
+    return latest.select(*DIRECTORY_COLUMNS)
 
 
 def rated(c: str = "hospital_overall_rating") -> Column:
