@@ -61,3 +61,18 @@ def test_latest_per_key_null_keys_and_ties(spark):
     assert got == {"k": ("b", 3, 3), None: ("d", 5, 2)}
     early = {r.k: r.id for r in latest_per_key(df, ["k"], ["t", "id"], earliest=True).collect()}
     assert early == {"k": "a", None: "c"}
+
+
+def test_rank_on_hot_group_of_distinct_values(spark):
+    rnd = random.Random(3)
+    rows = [("hot", rnd.randint(0, 5000)) for _ in range(4000)] + [("cold", 1), ("cold", 2), (None, 9)]
+    df = spark.createDataFrame(rows, "g string, v long").repartition(5)
+    got = rank_within_groups(df, ["g"], "v", "r", buckets=16).collect()
+    by_group = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
+    for r in got:
+        assert r.r == 1 + sum(1 for x in by_group[r.g] if x > r.v)
+    asc = rank_within_groups(df, ["g"], "v", "r", descending=False, buckets=16).collect()
+    for r in asc:
+        assert r.r == 1 + sum(1 for x in by_group[r.g] if x < r.v)
