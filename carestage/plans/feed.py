@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carestage import functions as cf
 from carestage.operators.latest import latest_per_key
+from carestage.operators.ranking import join_on_keys
 from carestage.schemas import DRUG_BUSINESS_KEY, DRUG_VALUE_COLUMNS, EXTRACTED_AT, MEDICARE_FEED_COLUMNS, RAW_ID
 from carestage.session import ensure_checkpoint_dir, run_folder
 from carestage.sources.api import parse_feed_pages
@@ -170,40 +171,75 @@ def upsert_drug_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out_dir}/current")
 
 
-def validity_history(landed: DataFrame) -> DataFrame:
+def validity_history(landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
     """One row per version of each key, with its validity interval.
 
     Rows of a key are ordered by extraction time, then record id; a row
     whose 17 value columns differ from the previous row's opens a new
-    version, otherwise it extends the current one.  A key's history is
-    ordered inside one task: its size is the number of deliveries of one
-    drug in one geography.
+    version, otherwise it extends the current one.
+
+    A key is cut into time buckets, about ``rows_per_task`` rows each, so a
+    key delivered very often is ordered by many tasks: previous-row values
+    and version counts are computed inside buckets, the last row of each
+    bucket is carried to the next one through a small per-bucket table, and
+    each version finds its successor by an equi-join on the version number.
     """
+    keys = _key_cols()
+    values = F.struct(*[F.col(c) for c in DRUG_VALUE_COLUMNS]).alias("__vals")
     k = with_business_key(landed).select(
-        *_key_cols(), *DRUG_VALUE_COLUMNS, F.col(EXTRACTED_AT), F.col(RAW_ID)
-    )
-    w = Window.partitionBy(*_key_cols()).orderBy(EXTRACTED_AT, RAW_ID)
-    values = F.struct(*[F.col(c) for c in DRUG_VALUE_COLUMNS])
-    prev = F.lag(values).over(w)
-    opens = prev.isNull() | ~values.eqNullSafe(prev)
-    marked = k.withColumn("__opens", opens.cast("int"))
-    numbered = marked.withColumn("version_number", F.sum("__opens").over(w))
-    per_version = numbered.groupBy(*_key_cols(), "version_number").agg(
+        *keys, values, F.col(EXTRACTED_AT), F.col(RAW_ID), "tot_clms", "tot_drug_cst",
+        F.unix_micros(EXTRACTED_AT).alias("__t"),
+    )
+    stats = k.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__lo"), F.max("__t").alias("__hi")
+    )
+    nb = F.least(F.lit(max_buckets), F.ceil(F.col("__n") / F.lit(rows_per_task)))
+    bucket = F.when(nb <= 1, F.lit(0)).otherwise(
+        F.least(nb - 1, F.floor((F.col("__t") - F.col("__lo")) * nb / (F.col("__hi") - F.col("__lo") + 1)))
+    )
+    rows = join_on_keys(k, stats, keys).withColumn("__b", bucket.cast("bigint"))
+
+    # the last values of the previous non-empty bucket of the same key
+    lasts = rows.groupBy(*keys, "__b").agg(F.max(F.struct(EXTRACTED_AT, RAW_ID, "__vals")).alias("__last"))
+    wb = Window.partitionBy(*keys).orderBy("__b")
+    bounds = lasts.select(*keys, "__b", F.lag(F.col("__last.__vals")).over(wb).alias("__carry"))
+
+    w = Window.partitionBy(*keys, "__b").orderBy(EXTRACTED_AT, RAW_ID)
+    inside = rows.withColumn("__prev", F.lag("__vals").over(w)).withColumn("__rn", F.row_number().over(w))
+    marked = join_on_keys(inside, bounds, keys + ["__b"])
+    prev = F.when(F.col("__rn") == 1, F.col("__carry")).otherwise(F.col("__prev"))
+    marked = marked.withColumn("__opens", (prev.isNull() | ~F.col("__vals").eqNullSafe(prev)).cast("bigint"))
+    running = marked.withColumn(
+        "__run", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    per_bucket = marked.groupBy(*keys, "__b").agg(F.sum("__opens").alias("__opened"))
+    offsets = per_bucket.select(
+        *keys,
+        "__b",
+        F.coalesce(
+            F.sum("__opened").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
+    )
+    numbered = join_on_keys(running, offsets, keys + ["__b"]).withColumn(
+        "version_number", (F.col("__offset") + F.col("__run")).cast("bigint")
+    )
+    versions = numbered.groupBy(*keys, "version_number").agg(
         F.min(F.struct(EXTRACTED_AT, RAW_ID, "tot_clms", "tot_drug_cst")).alias("__first"),
         F.count(F.lit(1)).cast("bigint").alias("rows_in_version"),
-    )
-    wv = Window.partitionBy(*_key_cols()).orderBy("version_number")
-    out = per_version.select(
-        *[F.col(f"{KEY_PREFIX}{c}").alias(c) for c in DRUG_BUSINESS_KEY],
+    ).select(
+        *keys,
+        "version_number",
+        "rows_in_version",
         F.col("__first.tot_clms").alias("tot_clms"),
         F.col("__first.tot_drug_cst").alias("tot_drug_cst"),
         F.col(f"__first.{EXTRACTED_AT}").alias("valid_from"),
-        F.lead(F.col(f"__first.{EXTRACTED_AT}")).over(wv).alias("valid_to"),
-        "rows_in_version",
-        F.col("version_number").cast("bigint"),
     )
+    successors = versions.select(
+        *keys, (F.col("version_number") - 1).alias("version_number"), F.col("valid_from").alias("valid_to")
+    )
+    out = join_on_keys(versions, successors, keys + ["version_number"], "left")
     return out.select(
-        *DRUG_BUSINESS_KEY,
+        *[F.col(f"{KEY_PREFIX}{c}").alias(c) for c in DRUG_BUSINESS_KEY],
         "tot_clms",
         "tot_drug_cst",
         "valid_from",

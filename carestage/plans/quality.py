@@ -82,7 +82,7 @@ def quarantine_staged_rows(spark: SparkSession, data_dir: str, out_dir: str | No
     quarantine table.
     """
     out_dir = out_dir or run_folder(spark, "quarantine_staged_rows")
-    quarantined = []
+    quarantined, cached = [], []
     for model, df in staged_models(spark, data_dir).items():
         tagged = tag_failures(df, model, STAGING_CHECKS).persist()
         tagged.where(F.size("failed_checks") == 0).drop("failed_checks").write.mode(
@@ -93,7 +93,10 @@ def quarantine_staged_rows(spark: SparkSession, data_dir: str, out_dir: str | No
                 F.lit(model).alias("model"), F.col(RAW_ID), "failed_checks"
             )
         )
+        cached.append(tagged)
     reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    for df in cached:
+        df.unpersist()
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 

@@ -81,3 +81,11 @@ def test_earliest_usable_response_wins(spark):
     df = df.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     out = parse_feed_pages(df).collect()
     assert [(r.page_offset, r.brnd_name) for r in out] == [(0, "first")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_same_when_keys_are_split_into_buckets(spark, data_root, folder):
+    landed = read_table(spark, f"{data_root}/{folder}", "medicare_data")
+    whole = feed.validity_history(landed)
+    split = feed.validity_history(landed, rows_per_task=2, max_buckets=5)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
