@@ -83,4 +83,7 @@ JOBS = {
     "stream_drug_feed_dedup": feed_stream.stream_drug_feed_dedup,
     "stream_class_totals": feed_stream.stream_class_totals,
     "stream_daily_extraction_counts": feed_stream.stream_daily_extraction_counts,
+    "drug_spend_by_state_and_class": drugs.drug_spend_by_state_and_class,
+    "inpatient_outpatient_payment_gap": inpatient.inpatient_outpatient_payment_gap,
+    "feed_delivery_reconciliation": feed.feed_delivery_reconciliation,
 }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carestage import functions as cf
 from carestage.operators.latest import latest_per_key
-from carestage.operators.ranking import group_median, top_k_within_groups
+from carestage.operators.ranking import group_median, rank_within_groups, top_k_within_groups
 from carestage.operators.sketches import frequent_items
 from carestage.plans.staging import prescription_columns
 from carestage.session import ensure_checkpoint_dir
@@ -436,3 +436,24 @@ def drug_cost_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("sd") > 0, F.col("residual") / F.col("sd")).alias("z_score"),
     ).withColumn("is_anomaly", F.abs(F.col("z_score")) >= 3)
 
+
+
+def drug_spend_by_state_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and drug class: drugs, claims, cost, cost per claim and the
+    state's rank among states by cost per claim within the class.
+
+    Classes as in :func:`drug_class_spend` (a drug counts in each of its
+    classes; ``unclassified`` holds drugs in none).  Rank 1 is the most
+    expensive state per claim; states without claims get no rank.
+    """
+    st = states(current_rows(spark, data_dir, ["tot_clms", "tot_drug_cst", *[f for _, f in DRUG_CLASSES]]))
+    per = st.select(
+        "geo_desc", F.explode(_class_labels()).alias("drug_class"), "tot_clms", "tot_drug_cst"
+    ).groupBy("geo_desc", "drug_class").agg(
+        F.count(F.lit(1)).cast("bigint").alias("drugs"),
+        _sum0("tot_clms").cast("bigint").alias("claims"),
+        F.coalesce(F.sum("tot_drug_cst"), F.lit(0.0)).cast("double").alias("cost"),
+    )
+    per = per.withColumn("cost_per_claim", F.when(F.col("claims") > 0, F.col("cost") / F.col("claims")))
+    ranked = rank_within_groups(per, ["drug_class"], "cost_per_claim", "state_rank", descending=True)
+    return ranked.select("geo_desc", "drug_class", "drugs", "claims", "cost", "cost_per_claim", "state_rank")

@@ -171,18 +171,12 @@ def upsert_drug_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out_dir}/current")
 
 
-def validity_history(landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
-    """One row per version of each key, with its validity interval.
+def mark_changes(landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
+    """Landed rows with ``__opens``: 1 when a row's values differ from the
+    previous delivery of its key (or it is the key's first delivery).
 
-    Rows of a key are ordered by extraction time, then record id; a row
-    whose 17 value columns differ from the previous row's opens a new
-    version, otherwise it extends the current one.
-
-    A key is cut into time buckets, about ``rows_per_task`` rows each, so a
-    key delivered very often is ordered by many tasks: previous-row values
-    and version counts are computed inside buckets, the last row of each
-    bucket is carried to the next one through a small per-bucket table, and
-    each version finds its successor by an equi-join on the version number.
+    Also carries ``__first`` (first delivery of the key), the time bucket
+    ``__b`` and the trimmed key columns.  See :func:`validity_history`.
     """
     keys = _key_cols()
     values = F.struct(*[F.col(c) for c in DRUG_VALUE_COLUMNS]).alias("__vals")
@@ -208,7 +202,31 @@ def validity_history(landed: DataFrame, rows_per_task: int = 1_000_000, max_buck
     inside = rows.withColumn("__prev", F.lag("__vals").over(w)).withColumn("__rn", F.row_number().over(w))
     marked = join_on_keys(inside, bounds, keys + ["__b"])
     prev = F.when(F.col("__rn") == 1, F.col("__carry")).otherwise(F.col("__prev"))
-    marked = marked.withColumn("__opens", (prev.isNull() | ~F.col("__vals").eqNullSafe(prev)).cast("bigint"))
+    return marked.withColumns(
+        {
+            "__opens": (prev.isNull() | ~F.col("__vals").eqNullSafe(prev)).cast("bigint"),
+            "__first": prev.isNull(),
+        }
+    )
+
+
+def validity_history(landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
+    """One row per version of each key, with its validity interval.
+
+    Rows of a key are ordered by extraction time, then record id; a row
+    whose 17 value columns differ from the previous row's opens a new
+    version, otherwise it extends the current one.
+
+    A key is cut into time buckets, about ``rows_per_task`` rows each, so a
+    key delivered very often is ordered by many tasks: previous-row values
+    and version counts are computed inside buckets, the last row of each
+    bucket is carried to the next one through a small per-bucket table, and
+    each version finds its successor by an equi-join on the version number.
+    """
+    keys = _key_cols()
+    marked = mark_changes(landed, rows_per_task, max_buckets)
+    w = Window.partitionBy(*keys, "__b").orderBy(EXTRACTED_AT, RAW_ID)
+    wb = Window.partitionBy(*keys).orderBy("__b")
     running = marked.withColumn(
         "__run", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
@@ -250,6 +268,24 @@ def validity_history(landed: DataFrame, rows_per_task: int = 1_000_000, max_buck
     )
 
 
+def feed_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of extraction: rows delivered, new keys, revisions and resends.
+
+    A row is a new key when it is the first delivery of its drug-geography
+    record, a revision when its values differ from the previous delivery,
+    and an unchanged resend otherwise.  Late backfills count in the month
+    they were extracted.
+    """
+    m = mark_changes(read_table(spark, data_dir, "medicare_data"))
+    month = F.date_trunc("month", F.col(EXTRACTED_AT)).alias("delivery_month")
+    return m.groupBy(month).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("__first")).cast("bigint").alias("new_keys"),
+        F.count_if((F.col("__opens") == 1) & ~F.col("__first")).cast("bigint").alias("revisions"),
+        F.count_if(F.col("__opens") == 0).cast("bigint").alias("unchanged"),
+    )
+
+
 def drug_record_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the validity history of every drug-geography record."""
     out_dir = out_dir or run_folder(spark, "drug_record_history")

@@ -182,3 +182,26 @@ def test_care_setting_totals_keeps_both_sides(spark, data_root, folder):
     assert keys.count() == keys.distinct().count()
     flat_keys = inpatient.unique_discharges(spark, data_dir).select("provider_id", "service_year").distinct()
     assert flat_keys.exceptAll(keys).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payment_gap_against_pandas(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    flat = inpatient.unique_discharges(spark, d).toPandas()
+    outp = outpatient.outpatient_years(spark, d).distinct().toPandas()
+    outp["pid"] = outp["provider_id"].map(lambda x: str(int(x)).zfill(6))
+
+    def wmean(df, w, v):
+        ok = df.dropna(subset=[w, v])
+        den = ok[w].sum()
+        return (ok[w] * ok[v]).sum() / den if len(ok) and den else None
+
+    got = {(r.provider_id, r.service_year): r for r in inpatient.inpatient_outpatient_payment_gap(spark, d).collect()}
+    ins = {k: wmean(g, "total_discharges", "average_total_payments") for k, g in flat.groupby(["provider_id", "service_year"])}
+    outs = {k: wmean(g, "outpatient_services", "average_total_payments") for k, g in outp.groupby(["pid", "service_year"])}
+    both = set(ins) & set(outs)
+    assert set(got) == both
+    for k in both:
+        r = got[k]
+        for x, y in ((r.inpatient_payment_per_discharge, ins[k]), (r.outpatient_payment_per_service, outs[k])):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9)
