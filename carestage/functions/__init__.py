@@ -11,6 +11,7 @@ from carestage.functions.cleaning import (
     pad_provider_id,
     parse_double,
     parse_integer,
+    repeatable_uuid,
     trim_spaces,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "pad_provider_id",
     "parse_double",
     "parse_integer",
+    "repeatable_uuid",
     "trim_spaces",
 ]

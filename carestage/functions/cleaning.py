@@ -103,3 +103,10 @@ def number_as_provider_id(c: ColumnLike, width: int = 6) -> Column:
 def is_blank_ascii(c: ColumnLike) -> Column:
     """True for non-NULL text that is empty after removing ASCII spaces."""
     return trim_spaces(c) == F.lit("")
+
+
+def repeatable_uuid(*cols: ColumnLike) -> Column:
+    """A UUID-shaped id derived from the given columns (same input, same id)."""
+    h = F.md5(F.to_json(F.struct(*[_col(c) for c in cols])))
+    parts = [F.substring(h, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return F.concat_ws("-", *parts)

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestage import functions as cf
+from carestage.operators.incremental import rows_to_append
 from carestage.operators.latest import latest_per_key
 from carestage.operators.ranking import join_on_keys
 from carestage.schemas import DRUG_BUSINESS_KEY, DRUG_VALUE_COLUMNS, EXTRACTED_AT, MEDICARE_FEED_COLUMNS, RAW_ID
@@ -38,23 +39,6 @@ def _key_cols(key: Sequence[str] = DRUG_BUSINESS_KEY) -> list[str]:
     return [f"{KEY_PREFIX}{c}" for c in key]
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"__r{c}") for c in cols]).distinct()
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(r[f"__r{c}"])
-        cond = part if cond is None else cond & part
-    return left.join(r, cond, "left_anti")
-
-
-def record_id(*cols: str | Column) -> Column:
-    """A repeatable UUID-shaped id from the given columns."""
-    h = F.md5(F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])))
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
-    )
-
-
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched feed delivery as raw records (see ``parse_feed_pages``)."""
     return parse_feed_pages(read_table(spark, data_dir, "drug_api_pages"))
@@ -68,7 +52,7 @@ def new_feed_rows(records: DataFrame, landed: DataFrame) -> DataFrame:
     sync computes the same rows.
     """
     keyed = with_business_key(records)
-    fresh = _null_safe_anti(keyed, with_business_key(landed), _key_cols())
+    fresh = rows_to_append(keyed, with_business_key(landed), _key_cols())
     first = latest_per_key(
         fresh.select(*_key_cols(), "page_offset", "record_index", "fetched_at", *MEDICARE_FEED_COLUMNS),
         _key_cols(),
@@ -76,7 +60,7 @@ def new_feed_rows(records: DataFrame, landed: DataFrame) -> DataFrame:
         earliest=True,
     )
     return first.select(
-        record_id(F.lit("feed"), "page_offset", "record_index", "fetched_at").alias(RAW_ID),
+        cf.repeatable_uuid(F.lit("feed"), "page_offset", "record_index", "fetched_at").alias(RAW_ID),
         F.col("fetched_at").alias(EXTRACTED_AT),
         *MEDICARE_FEED_COLUMNS,
     )

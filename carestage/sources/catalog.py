@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestage.functions import repeatable_uuid
 from carestage.schemas import EXTRACTED_AT, RAW_ID
 from carestage.session import app_root
 
@@ -42,15 +43,7 @@ def stamp_audit(
     task) stamps the same ids; the columns must identify a record.
     """
     if id_cols:
-        h = F.md5(F.to_json(F.struct(*[F.col(c) for c in id_cols])))
-        rid = F.concat_ws(
-            "-",
-            F.substring(h, 1, 8),
-            F.substring(h, 9, 4),
-            F.substring(h, 13, 4),
-            F.substring(h, 17, 4),
-            F.substring(h, 21, 12),
-        )
+        rid = repeatable_uuid(*id_cols)
     else:
         rid = F.expr("uuid()")
     ts = F.lit(extracted_at).cast("timestamp")
