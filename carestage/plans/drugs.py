@@ -153,7 +153,8 @@ def top_drugs_by_cost(spark: SparkSession, data_dir: str, limit: int = 100) -> D
     )
 
 
-def _class_labels() -> F.Column:
+def class_labels() -> F.Column:
+    """Drug classes of a staged row; ``unclassified`` when no class flag is true."""
     labels = [F.when(F.col(flag), F.lit(name)) for name, flag in DRUG_CLASSES]
     present = F.filter(F.array(*labels), lambda x: x.isNotNull())
     return F.when(F.size(present) > 0, present).otherwise(F.array(F.lit(UNCLASSIFIED)))
@@ -164,7 +165,7 @@ def drug_class_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     nat = national(current_rows(spark, data_dir, ["tot_clms", "tot_drug_cst", *[f for _, f in DRUG_CLASSES]]))
     all_label = "__all"
     exploded = nat.select(
-        F.explode(F.concat(_class_labels(), F.array(F.lit(all_label)))).alias("drug_class"),
+        F.explode(F.concat(class_labels(), F.array(F.lit(all_label)))).alias("drug_class"),
         "tot_clms",
         "tot_drug_cst",
     )
@@ -448,7 +449,7 @@ def drug_spend_by_state_and_class(spark: SparkSession, data_dir: str) -> DataFra
     """
     st = states(current_rows(spark, data_dir, ["tot_clms", "tot_drug_cst", *[f for _, f in DRUG_CLASSES]]))
     per = st.select(
-        "geo_desc", F.explode(_class_labels()).alias("drug_class"), "tot_clms", "tot_drug_cst"
+        "geo_desc", F.explode(class_labels()).alias("drug_class"), "tot_clms", "tot_drug_cst"
     ).groupBy("geo_desc", "drug_class").agg(
         F.count(F.lit(1)).cast("bigint").alias("drugs"),
         _sum0("tot_clms").cast("bigint").alias("claims"),

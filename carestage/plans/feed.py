@@ -155,12 +155,17 @@ def upsert_drug_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out_dir}/current")
 
 
-def mark_changes(landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
+def mark_changes(
+    landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets: int = 1024
+) -> tuple[DataFrame, bool]:
     """Landed rows with ``__opens``: 1 when a row's values differ from the
     previous delivery of its key (or it is the key's first delivery).
 
     Also carries ``__first`` (first delivery of the key), the time bucket
-    ``__b`` and the trimmed key columns.  See :func:`validity_history`.
+    ``__b`` and the trimmed key columns.  The per-key row counts decide the
+    plan: when no key holds more than ``rows_per_task`` rows, one window
+    sorted per key does it; otherwise keys are cut into time buckets (see
+    :func:`validity_history`).  Returns the rows and whether buckets were used.
     """
     keys = _key_cols()
     values = F.struct(*[F.col(c) for c in DRUG_VALUE_COLUMNS]).alias("__vals")
@@ -171,6 +176,18 @@ def mark_changes(landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets:
     stats = k.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__lo"), F.max("__t").alias("__hi")
     )
+    largest = stats.agg(F.max("__n")).first()[0] or 0
+    if largest <= rows_per_task:
+        w = Window.partitionBy(*keys).orderBy(EXTRACTED_AT, RAW_ID)
+        prev = F.lag("__vals").over(w)
+        flagged = k.withColumns(
+            {
+                "__b": F.lit(0).cast("bigint"),
+                "__opens": (prev.isNull() | ~F.col("__vals").eqNullSafe(prev)).cast("bigint"),
+                "__first": prev.isNull(),
+            }
+        )
+        return flagged, False
     nb = F.least(F.lit(max_buckets), F.ceil(F.col("__n") / F.lit(rows_per_task)))
     bucket = F.when(nb <= 1, F.lit(0)).otherwise(
         F.least(nb - 1, F.floor((F.col("__t") - F.col("__lo")) * nb / (F.col("__hi") - F.col("__lo") + 1)))
@@ -186,12 +203,13 @@ def mark_changes(landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets:
     inside = rows.withColumn("__prev", F.lag("__vals").over(w)).withColumn("__rn", F.row_number().over(w))
     marked = join_on_keys(inside, bounds, keys + ["__b"])
     prev = F.when(F.col("__rn") == 1, F.col("__carry")).otherwise(F.col("__prev"))
-    return marked.withColumns(
+    flagged = marked.withColumns(
         {
             "__opens": (prev.isNull() | ~F.col("__vals").eqNullSafe(prev)).cast("bigint"),
             "__first": prev.isNull(),
         }
     )
+    return flagged, True
 
 
 def validity_history(landed: DataFrame, rows_per_task: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
@@ -208,7 +226,9 @@ def validity_history(landed: DataFrame, rows_per_task: int = 1_000_000, max_buck
     each version finds its successor by an equi-join on the version number.
     """
     keys = _key_cols()
-    marked = mark_changes(landed, rows_per_task, max_buckets)
+    marked, bucketed = mark_changes(landed, rows_per_task, max_buckets)
+    if not bucketed:
+        return _history_of_small_keys(marked)
     w = Window.partitionBy(*keys, "__b").orderBy(EXTRACTED_AT, RAW_ID)
     wb = Window.partitionBy(*keys).orderBy("__b")
     running = marked.withColumn(
@@ -252,6 +272,38 @@ def validity_history(landed: DataFrame, rows_per_task: int = 1_000_000, max_buck
     )
 
 
+def _history_of_small_keys(marked: DataFrame) -> DataFrame:
+    """Versions when every key's deliveries fit one task: windows per key."""
+    keys = _key_cols()
+    w = Window.partitionBy(*keys).orderBy(EXTRACTED_AT, RAW_ID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = marked.withColumn("version_number", F.sum("__opens").over(w).cast("bigint"))
+    versions = numbered.groupBy(*keys, "version_number").agg(
+        F.min(F.struct(EXTRACTED_AT, RAW_ID, "tot_clms", "tot_drug_cst")).alias("__v"),
+        F.count(F.lit(1)).cast("bigint").alias("rows_in_version"),
+    )
+    wv = Window.partitionBy(*keys).orderBy("version_number")
+    valid_from = F.col(f"__v.{EXTRACTED_AT}")
+    out = versions.select(
+        *[F.col(f"{KEY_PREFIX}{c}").alias(c) for c in DRUG_BUSINESS_KEY],
+        F.col("__v.tot_clms").alias("tot_clms"),
+        F.col("__v.tot_drug_cst").alias("tot_drug_cst"),
+        valid_from.alias("valid_from"),
+        F.lead(valid_from).over(wv).alias("valid_to"),
+        "rows_in_version",
+        "version_number",
+    )
+    return out.select(
+        *DRUG_BUSINESS_KEY,
+        "tot_clms",
+        "tot_drug_cst",
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        "rows_in_version",
+        "version_number",
+    )
+
+
 def feed_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of extraction: rows delivered, new keys, revisions and resends.
 
@@ -260,7 +312,7 @@ def feed_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     and an unchanged resend otherwise.  Late backfills count in the month
     they were extracted.
     """
-    m = mark_changes(read_table(spark, data_dir, "medicare_data"))
+    m, _ = mark_changes(read_table(spark, data_dir, "medicare_data"))
     month = F.date_trunc("month", F.col(EXTRACTED_AT)).alias("delivery_month")
     return m.groupBy(month).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
