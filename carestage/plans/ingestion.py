@@ -44,7 +44,7 @@ def _stage_business(spark: SparkSession, view: str) -> DataFrame:
 
 
 def ingest_hospital_sheet(
-    spark: SparkSession, paths: str | Sequence[str], extracted_at: datetime | str = "2025-01-01 00:00:00"
+    spark: SparkSession, paths: str | Sequence[str], extracted_at: datetime | str = "2025-01-01T00:00:00Z"
 ) -> DataFrame:
     """Land the hospital sheet export and return its staged business columns."""
     ingest_sheet(spark, paths, "hospital_general_info", HOSPITAL_COLUMNS, extracted_at)
@@ -52,7 +52,7 @@ def ingest_hospital_sheet(
 
 
 def ingest_disease_code_sheet(
-    spark: SparkSession, paths: str | Sequence[str], extracted_at: datetime | str = "2025-01-01 00:00:00"
+    spark: SparkSession, paths: str | Sequence[str], extracted_at: datetime | str = "2025-01-01T00:00:00Z"
 ) -> DataFrame:
     """Land the disease code export (header names with spaces) and stage it."""
     ingest_sheet(spark, paths, "icd_11", ICD_COLUMNS, extracted_at, rename=ICD_HEADER_NAMES)

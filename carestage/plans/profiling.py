@@ -72,7 +72,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime | str = "2025-02-01 00:00:00", stale_hours: int = 744
+    spark: SparkSession, data_dir: str, as_of: datetime | str = "2025-02-01T00:00:00Z", stale_hours: int = 744
 ) -> DataFrame:
     """Last extraction per raw table and how stale it is at ``as_of`` (UTC)."""
     parts = []
