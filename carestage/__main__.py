@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from carestage.jobs import JOBS
 from carestage.plans.quality import build_and_test_staging
+from carestage.session import builder_with_recommended
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -23,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a known job and a data folder")
-    spark = SparkSession.builder.appName(f"carestage-{args.job}").getOrCreate()
+    spark = builder_with_recommended(SparkSession.builder.appName(f"carestage-{args.job}")).getOrCreate()
     if args.job == "build_and_test_staging":
         result = build_and_test_staging(spark, args.data_dir)
         failed = result.where("NOT passed").count()

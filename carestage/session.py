@@ -6,14 +6,26 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are planned around: adaptive execution re-plans joins
+# (broadcast only after measuring a side), coalesces small shuffle partitions
+# and splits skewed ones; partition sizes keep tasks within executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def builder_with_recommended(builder):
+    """Apply :data:`RECOMMENDED_CONF` to a ``SparkSession.Builder``."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
