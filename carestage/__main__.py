@@ -18,13 +18,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the landed <table>.parquet files")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a known job and a data folder")
-    spark = builder_with_recommended(SparkSession.builder.appName(f"carestage-{args.job}")).getOrCreate()
+    builder = SparkSession.builder.appName(f"carestage-{args.job}").config("spark.ui.enabled", str(args.ui).lower())
+    spark = builder_with_recommended(builder).getOrCreate()
     if args.job == "build_and_test_staging":
         result = build_and_test_staging(spark, args.data_dir)
         failed = result.where("NOT passed").count()

@@ -19,6 +19,7 @@ AUDIT = "_airbyte_raw_id string, _airbyte_extracted_at timestamp"
 
 
 def _df(spark):
+    # made-up feed rows for the test: padded names, odd numbers and flag tokens
     t = datetime(2024, 1, 1)
     rows = [
         ("r1", t, " A ", "b", "12.0", "1.5", "Y", "Yes", "x"),

@@ -27,6 +27,7 @@ def _folder():
 
 def test_json_lines_and_array_layouts(spark):
     d = _folder()
+    # made-up export records for the test
     recs = [{"id": "a", "items": [{"k": "x", "n": 1}, {"k": "y", "n": 2}]}, {"id": "b", "items": []}, {"id": "c"}]
     with open(os.path.join(d, "lines.json"), "w") as f:
         f.write("\n".join(json.dumps(r) for r in recs) + "\n")
