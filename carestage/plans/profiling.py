@@ -36,33 +36,49 @@ class RawSchemaError(ValueError):
     """A landed table lacks a declared column or has it with another type."""
 
 
-def _long_form(df: DataFrame, table: str) -> DataFrame:
-    """One row per (row, column): table, column, is_string, value as text."""
+def _long_form(df: DataFrame, first_id: int) -> DataFrame:
+    """One row per (row, column): the column's id and its value as text."""
     entries = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(isinstance(f.dataType, T.StringType)).alias("is_string"),
-            F.col(f"`{f.name}`").cast("string").alias("value"),
-        )
-        for f in df.schema.fields
+        F.struct(F.lit(first_id + i).alias("column_id"), F.col(f"`{f.name}`").cast("string").alias("value"))
+        for i, f in enumerate(df.schema.fields)
     ]
-    return df.select(F.lit(table).alias("table_name"), F.inline(F.array(*entries)))
+    return df.select(F.inline(F.array(*entries)))
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, blanks, distinct values and longest text per column."""
-    long = reduce(DataFrame.unionByName, [_long_form(df, t) for t, df in tables.items()])
-    per_value = long.groupBy("table_name", "column_name", "is_string", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    """Rows, NULLs, blanks, distinct values and longest text per column.
+
+    Columns are numbered so the unpivoted rows carry a small integer instead
+    of table and column names; the names are attached to the small result.
+    """
+    names, parts = [], []
+    for table, df in tables.items():
+        parts.append(_long_form(df, len(names)))
+        names += [(table, f.name, isinstance(f.dataType, T.StringType)) for f in df.schema.fields]
+    long = reduce(DataFrame.unionByName, parts)
+    per_value = long.groupBy("column_id", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    blank = F.col("is_string") & v.isNotNull() & cf.is_blank_ascii(v)
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("blank_count"),
-        F.count(v).cast("bigint").alias("distinct_count"),
-        F.max(F.when(F.col("is_string"), F.length(v))).cast("bigint").alias("max_length"),
+    per_column = per_value.groupBy("column_id").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(v.isNotNull() & cf.is_blank_ascii(v), F.col("n"))).alias("blank_count"),
+        F.count(v).alias("distinct_count"),
+        F.max(F.length(v)).alias("max_length"),
+    )
+    spark = next(iter(tables.values())).sparkSession
+    catalog = spark.createDataFrame(
+        [(i, t, c, s) for i, (t, c, s) in enumerate(names)],
+        "column_id int, table_name string, column_name string, is_string boolean",
+    )
+    out = catalog.join(per_column, "column_id", "left")
+    return out.select(
+        "table_name",
+        "column_name",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        F.when(F.col("is_string"), F.coalesce("blank_count", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("blank_count"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+        F.when(F.col("is_string"), F.col("max_length")).cast("bigint").alias("max_length"),
     )
 
 
