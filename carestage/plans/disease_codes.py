@@ -122,7 +122,7 @@ def title_near_duplicates(
     # a title without words has no defined similarity to anything
     rows = rows.where(F.size("tokens") > 0)
     sets = rows.groupBy("tokens").agg(F.collect_set("icd_code").alias("codes"))
-    sets = sets.withColumn("set_id", F.xxhash64("tokens"))
+    sets = sets.withColumn("set_id", F.sha2(F.to_json("tokens"), 256))
 
     # pairs of codes carrying the same word set
     same = sets.select(F.explode("codes").alias("code_a"), "codes").select(
