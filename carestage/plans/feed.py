@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,20 +119,17 @@ def _versions(landed: DataFrame, records: DataFrame) -> DataFrame:
     return lv.unionByName(fv)
 
 
-def current_versions(landed: DataFrame, records: DataFrame) -> DataFrame:
-    """Latest version per key over landed rows and feed records.
+_ORDER = ["version_time", "__rank_src", "__tie", "__off", "__idx"]
 
-    Latest is the greatest time; ties between landed rows go to the larger
-    record id, between feed records to the later (page, index), and between
-    a landed row and a feed record to the feed record.
-    """
-    v = _versions(landed, records)
-    cur = latest_per_key(
-        v,
-        _key_cols(),
-        ["version_time", "__rank_src", "__tie", "__off", "__idx"],
-        count_as="versions",
-    )
+
+def _merge_versions(v: DataFrame) -> DataFrame:
+    """Latest version per key over versions that carry a ``__count`` each."""
+    cur = latest_per_key(v.drop("__count"), _key_cols(), _ORDER)
+    counts = v.groupBy(*_key_cols()).agg(F.sum("__count").alias("versions"))
+    return join_on_keys(cur, counts, _key_cols())
+
+
+def _public(cur: DataFrame) -> DataFrame:
     return cur.select(
         *[F.col(f"{KEY_PREFIX}{c}").alias(c) for c in DRUG_BUSINESS_KEY],
         *DRUG_VALUE_COLUMNS,
@@ -141,18 +139,70 @@ def current_versions(landed: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def current_versions(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """Latest version per key over landed rows and feed records.
+
+    Latest is the greatest time; ties between landed rows go to the larger
+    record id, between feed records to the later (page, index), and between
+    a landed row and a feed record to the feed record.
+    """
+    return _public(_merge_versions(_versions(landed, records).withColumn("__count", F.lit(1).cast("bigint"))))
+
+
+def _snapshot_numbers(spark: SparkSession, table_dir: str) -> list[int]:
+    """Snapshots listed in the ledger, in order (empty for a new table)."""
+    try:
+        rows = spark.read.parquet(f"{table_dir}/_deliveries").select("snapshot").collect()
+    except AnalysisException:
+        return []
+    return sorted({r.snapshot for r in rows})
+
+
+def upsert_delivery(spark: SparkSession, table_dir: str, delivery_id: str, versions: DataFrame) -> DataFrame:
+    """Merge one delivery's versions into the current table at ``table_dir``.
+
+    The table is a series of snapshots (``snapshot=<n>``), each one row per
+    key with its tie-break fields and version count; a small ledger lists
+    the deliveries already merged.  A merge reads only the latest snapshot
+    and the new versions, never the history, and writes the next snapshot,
+    so the table being read is never overwritten.  A delivery already in
+    the ledger is skipped, so a rerun changes nothing.  Returns the current
+    rows.
+    """
+    ledger_dir = f"{table_dir}/_deliveries"
+    snapshots = _snapshot_numbers(spark, table_dir)
+    applied = set()
+    if snapshots:
+        applied = {r.delivery_id for r in spark.read.parquet(ledger_dir).select("delivery_id").collect()}
+    if delivery_id not in applied:
+        fresh = versions.withColumn("__count", F.lit(1).cast("bigint"))
+        if snapshots:
+            previous = spark.read.parquet(f"{table_dir}/snapshot={snapshots[-1]}")
+            fresh = previous.withColumnRenamed("versions", "__count").unionByName(fresh)
+        nxt = (snapshots[-1] + 1) if snapshots else 1
+        _merge_versions(fresh).write.mode("overwrite").parquet(f"{table_dir}/snapshot={nxt}")
+        spark.createDataFrame([(delivery_id, nxt)], "delivery_id string, snapshot bigint").write.mode(
+            "append"
+        ).parquet(ledger_dir)
+        snapshots.append(nxt)
+    return _public(spark.read.parquet(f"{table_dir}/snapshot={snapshots[-1]}"))
+
+
 def upsert_drug_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the landed feed and the new delivery into the current table.
 
-    The current table under ``out_dir`` holds one row per key.  It is
-    recomputed from all versions and replaced as a whole, so a rerun with
-    the same inputs leaves it unchanged; keys with a newer version are
-    updated and unseen keys inserted.
+    Two deliveries are merged in turn into the current table under
+    ``out_dir``: the landed feed, then the fetched delivery.  Each merge
+    reads only the previous snapshot (one row per key) and the new
+    versions; rerunning either merge changes nothing.
     """
     out_dir = out_dir or run_folder(spark, "upsert_drug_feed")
-    cur = current_versions(read_table(spark, data_dir, "medicare_data"), feed_records(spark, data_dir))
-    cur.write.mode("overwrite").parquet(f"{out_dir}/current")
-    return spark.read.parquet(f"{out_dir}/current")
+    landed = read_table(spark, data_dir, "medicare_data")
+    records = feed_records(spark, data_dir)
+    table = f"{out_dir}/current"
+    upsert_delivery(spark, table, "landed", _versions(landed, records.limit(0)))
+    last_fetch = records.agg(F.max("fetched_at")).first()[0]
+    return upsert_delivery(spark, table, f"feed-{last_fetch}", _versions(landed.limit(0), records))
 
 
 def mark_changes(

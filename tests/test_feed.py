@@ -89,3 +89,17 @@ def test_history_same_when_keys_are_split_into_buckets(spark, data_root, folder)
     whole = feed.validity_history(landed)
     split = feed.validity_history(landed, rows_per_task=2, max_buckets=5)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_upsert_equals_full_merge_and_reruns_change_nothing(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    landed = read_table(spark, d, "medicare_data")
+    records = feed.feed_records(spark, d)
+    full = feed.current_versions(landed, records)
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    feed.upsert_delivery(spark, table, "landed", feed._versions(landed, records.limit(0)))
+    inc = feed.upsert_delivery(spark, table, "feed", feed._versions(landed.limit(0), records))
+    assert full.exceptAll(inc).count() == 0 and inc.exceptAll(full).count() == 0
+    again = feed.upsert_delivery(spark, table, "feed", feed._versions(landed.limit(0), records))
+    assert again.exceptAll(inc).count() == 0 and inc.exceptAll(again).count() == 0
