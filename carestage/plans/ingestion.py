@@ -64,6 +64,7 @@ def replicate_tables(
     read: Callable[[str], DataFrame],
     tables: Iterable[str],
     extracted_at: datetime | str | None = None,
+    columns: Sequence[tuple[str, object]] = OUTPATIENT_COLUMNS,
 ) -> DataFrame:
     """Replicate source tables into the raw layer, replacing earlier loads.
 
@@ -71,16 +72,17 @@ def replicate_tables(
     :func:`carestage.sources.database.read_database` split into ranges).
     Each table is stamped and landed as ``raw.<table>`` with ``overwrite``,
     so a rerun replaces rather than doubles.  Returns the landed business
-    rows labelled with ``source_table``.
+    rows labelled with ``source_table``, typed as ``columns`` (name, type);
+    a column a table lacks is NULL.
     """
     landed = []
-    names = [n for n, _ in OUTPATIENT_COLUMNS]
+    names = [n for n, _ in columns]
     for t in tables:
         src = read(t)
         land_raw(stamp_audit(src, extracted_at or F.current_timestamp()), t, mode="overwrite")
         back = spark.table(raw_name(t))
         typed = [
-            (F.col(n) if n in back.columns else F.lit(None)).cast(typ).alias(n) for n, typ in OUTPATIENT_COLUMNS
+            (F.col(n) if n in back.columns else F.lit(None)).cast(typ).alias(n) for n, typ in columns
         ]
         landed.append(back.select(F.lit(t).alias("source_table"), *typed))
     return reduce(DataFrame.unionByName, landed).select("source_table", *names)
