@@ -2,6 +2,7 @@
 
 from carestage.functions.cleaning import (
     blank_to_null,
+    category,
     decode_flag,
     flag_equals,
     flag_present,
@@ -17,6 +18,7 @@ from carestage.functions.cleaning import (
 
 __all__ = [
     "blank_to_null",
+    "category",
     "decode_flag",
     "flag_equals",
     "flag_present",

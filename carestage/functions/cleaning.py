@@ -110,3 +110,9 @@ def repeatable_uuid(*cols: ColumnLike) -> Column:
     h = F.md5(F.to_json(F.struct(*[_col(c) for c in cols])))
     parts = [F.substring(h, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat_ws("-", *parts)
+
+
+def category(c: ColumnLike, missing: str = "(blank)") -> Column:
+    """A text category for model features: NULL or blank becomes ``missing``."""
+    c = _col(c)
+    return F.when(c.isNull() | (F.trim(c) == ""), F.lit(missing)).otherwise(c)

@@ -223,9 +223,9 @@ def _rating_features(d: DataFrame) -> DataFrame:
         "norm_provider_id",
         "hospital_overall_rating",
         *counts,
-        F.coalesce("hospital_type", F.lit("")).alias("hospital_type"),
-        F.coalesce("hospital_ownership", F.lit("")).alias("hospital_ownership"),
-        F.coalesce("state", F.lit("")).alias("state"),
+        cf.category("hospital_type").alias("hospital_type"),
+        cf.category("hospital_ownership").alias("hospital_ownership"),
+        cf.category("state").alias("state"),
         F.col("has_emergency_services").cast("double").alias("emergency"),
     )
 

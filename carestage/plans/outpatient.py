@@ -219,13 +219,14 @@ def outpatient_payment_model(
     feats = d.select(
         "provider_id",
         "apc",
-        F.coalesce("provider_state", F.lit("")).alias("state"),
+        cf.category("apc").alias("apc_category"),
+        cf.category("provider_state").alias("state"),
         F.col("service_year").cast("string").alias("year"),
         F.col("service_year"),
         F.log("outpatient_services").alias("log_services"),
         F.col("average_total_payments").alias("label"),
     )
-    cats = ["apc", "state", "year"]
+    cats = ["apc_category", "state", "year"]
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
