@@ -88,8 +88,9 @@ def test_predict_missing_ratings(spark, sf001):
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
 
 
-def test_peer_groups_cover_every_hospital(spark, sf001):
-    out = hospitals.hospital_peer_groups(spark, sf001, k=3)
-    d = hospitals.hospital_directory_current(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_peer_groups_cover_every_hospital(spark, data_root, folder):
+    out = hospitals.hospital_peer_groups(spark, f"{data_root}/{folder}", k=3)
+    d = hospitals.hospital_directory_current(spark, f"{data_root}/{folder}")
     assert out.count() == d.count()
     assert out.where("distance IS NULL OR distance < 0").count() == 0

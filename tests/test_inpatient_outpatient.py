@@ -133,8 +133,9 @@ def test_state_quantiles_within_rank_error(spark, data_root, folder):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_payment_model_scores_rows(spark, sf001):
-    out = outpatient.outpatient_payment_model(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payment_model_scores_rows(spark, data_root, folder):
+    out = outpatient.outpatient_payment_model(spark, f"{data_root}/{folder}")
     assert out.count() > 0
     assert out.where("expected_payment IS NULL").count() == 0
 
