@@ -12,11 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOTAL = "__rows"
-
+from carestage.session import ensure_checkpoint_dir
 
 def _misra_gries(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,19 +44,21 @@ def frequent_items(df: DataFrame, item: str, capacity: int = 2000) -> DataFrame:
 
     Returns ``item``, ``estimated_rows`` and ``total_rows``.  Rows with a
     NULL item count in ``total_rows`` only.  Items absent from the result
-    have fewer than ``total_rows / (capacity + 1)`` rows.
+    have fewer than ``total_rows / (capacity + 1)`` rows.  The input is read
+    once: the per-task summaries (at most ``capacity`` rows per task) are
+    checkpointed, the exact total is summed from them, and they are merged
+    by an ordinary aggregation.
     """
-    summaries = df.select(F.col(item).alias("item")).mapInPandas(
-        _misra_gries(capacity), "item string, count long, rows long"
-    )
-    merged = summaries.groupBy("item").agg(
-        F.sum("count").alias("estimated_rows"), F.sum("rows").alias(_TOTAL)
+    ensure_checkpoint_dir(df.sparkSession)
+    summaries = (
+        df.select(F.col(item).alias("item"))
+        .mapInPandas(_misra_gries(capacity), "item string, count long, rows long")
+        .checkpoint(eager=True)
     )
-    # The merged summary holds at most capacity x tasks rows, so a global
-    # window over it is small.
-    with_total = merged.withColumn("total_rows", F.sum(_TOTAL).over(Window.partitionBy()))
-    return with_total.where(F.col("item").isNotNull()).select(
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("estimated_rows"))
+    return merged.select(
         F.col("item").alias(item),
         F.col("estimated_rows").cast("bigint"),
-        F.col("total_rows").cast("bigint"),
+        F.lit(total).cast("bigint").alias("total_rows"),
     )
