@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carestage.session import ensure_checkpoint_dir
 
+
 def _misra_gries(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
