@@ -140,38 +140,53 @@ def build_and_test_staging(
     return report
 
 
+def _id_fingerprint(df: DataFrame) -> list[F.Column]:
+    """Row count and two salted hash sums of the record ids: a multiset fingerprint.
+
+    Sums do not depend on row order, so the fingerprint is computed in one
+    scan with map-side partial sums; two independent 64-bit hashes make a
+    false match practically impossible (about 2^-128).
+    """
+    rid = F.col(RAW_ID)
+    return [
+        F.count(F.lit(1)).cast("bigint"),
+        F.sum(F.xxhash64(F.lit("a"), rid).cast("decimal(38,0)")),
+        F.sum(F.xxhash64(F.lit("b"), rid).cast("decimal(38,0)")),
+    ]
+
+
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each model keeps exactly one row per raw row.
+    """Check that each model keeps exactly one output row per raw row.
 
-    Raw and staged ids are unioned with opposite signs and summed per id in
-    one aggregation, so the multiset comparison needs a single shuffle.
+    Each side is reduced to a fingerprint of its record ids (row count and
+    hash sums) in a single scan without a shuffle; the model's ids match the
+    raw ids when the fingerprints are equal.
     """
     parts = []
     for view, table in staging.MODEL_SOURCES.items():
         raw = read_table(spark, data_dir, table)
         stg = staging.MODELS[view](raw)
-        both = raw.select(F.col(RAW_ID), F.lit(1).alias("side")).unionByName(
-            stg.select(F.col(RAW_ID), F.lit(-1).alias("side"))
+        sides = raw.agg(*[c.alias(f"f{i}") for i, c in enumerate(_id_fingerprint(raw))]).withColumn(
+            "side", F.lit("raw")
+        ).unionByName(
+            stg.agg(*[c.alias(f"f{i}") for i, c in enumerate(_id_fingerprint(stg))]).withColumn("side", F.lit("staged"))
         )
-        per_id = both.groupBy(RAW_ID).agg(
-            F.count_if(F.col("side") == 1).alias("r"),
-            F.count_if(F.col("side") == -1).alias("s"),
+        pick = {
+            (side, i): F.max(F.when(F.col("side") == side, F.col(f"f{i}")))
+            for side in ("raw", "staged")
+            for i in range(3)
+        }
+        ids_match = (
+            (pick[("raw", 0)] == pick[("staged", 0)])
+            & pick[("raw", 1)].eqNullSafe(pick[("staged", 1)])
+            & pick[("raw", 2)].eqNullSafe(pick[("staged", 2)])
         )
         parts.append(
-            per_id.agg(
-                F.sum("r").cast("bigint").alias("raw_rows"),
-                F.sum("s").cast("bigint").alias("staged_rows"),
-                (F.count_if(F.col("r") != F.col("s")) == 0).alias("audit_ids_matched"),
+            sides.agg(
+                pick[("raw", 0)].alias("raw_rows"),
+                pick[("staged", 0)].alias("staged_rows"),
+                ids_match.alias("audit_ids_matched"),
             ).select(F.lit(view).alias("model"), "*")
         )
     out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn(
-        "matched",
-        (F.col("raw_rows") == F.col("staged_rows")) & F.col("audit_ids_matched"),
-    ).select(
-        "model",
-        F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
-        "audit_ids_matched",
-        "matched",
-    )
+    return out.withColumn("matched", (F.col("raw_rows") == F.col("staged_rows")) & F.col("audit_ids_matched"))

@@ -66,3 +66,13 @@ def test_checks_and_report_on_built_rows(spark):
     assert tags["a"] == ["v:unique"] and tags["b"] == ["n:accepted_range", "v:unique"]
     assert tags["c"] == ["n:accepted_range", "v:not_null"] and tags["f"] == ["v:not_null"]
     assert tags["d"] == ["v:unique"]
+
+
+def test_id_fingerprint_tells_multisets_apart(spark):
+    from carestage.plans.quality import _id_fingerprint
+
+    a = spark.createDataFrame([("x",), ("x",), ("y",)], "_airbyte_raw_id string")
+    b = spark.createDataFrame([("x",), ("y",), ("y",)], "_airbyte_raw_id string")
+    c = spark.createDataFrame([("y",), ("x",), ("x",)], "_airbyte_raw_id string")
+    fa, fb, fc = (tuple(df.agg(*_id_fingerprint(df)).first()) for df in (a, b, c))
+    assert fa[0] == fb[0] and fa != fb and fa == fc
