@@ -21,21 +21,29 @@ def latest_per_key(
     order_by: Sequence[str],
     earliest: bool = False,
     count_as: str | None = None,
+    sum_as: tuple[str, str] | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the greatest (or least) row by ``order_by``.
 
     Ties on the first ordering column fall to the next ones, so the columns
     in ``order_by`` should identify a row within a key.  With ``count_as``
-    the number of rows per key is added under that name.
+    the number of rows per key is added under that name; with
+    ``sum_as=(column, name)`` the per-key sum of ``column`` replaces that
+    column under ``name``.  Everything is one aggregation.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    summed = sum_as[0] if sum_as else None
+    rest = [c for c in df.columns if c not in keys and c not in order_by and c != summed]
     packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])
     pick = F.min(packed) if earliest else F.max(packed)
     aggs = [pick.alias("__row")]
+    extra = []
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
+        extra.append(count_as)
+    if sum_as:
+        aggs.append(F.sum(sum_as[0]).alias(sum_as[1]))
+        extra.append(sum_as[1])
     out = df.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(f"__row.{c}").alias(c) for c in order_by + list(rest)]
-    if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols).select(*df.columns, *([count_as] if count_as else []))
+    kept = [c for c in df.columns if c != summed]
+    return out.select(*cols, *extra).select(*kept, *extra)

@@ -13,6 +13,7 @@ kept, NULL equal to NULL.  Three ways to bring a delivery in:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -124,9 +125,7 @@ _ORDER = ["version_time", "__rank_src", "__tie", "__off", "__idx"]
 
 def _merge_versions(v: DataFrame) -> DataFrame:
     """Latest version per key over versions that carry a ``__count`` each."""
-    cur = latest_per_key(v.drop("__count"), _key_cols(), _ORDER)
-    counts = v.groupBy(*_key_cols()).agg(F.sum("__count").alias("versions"))
-    return join_on_keys(cur, counts, _key_cols())
+    return latest_per_key(v, _key_cols(), _ORDER, sum_as=("__count", "versions"))
 
 
 def _public(cur: DataFrame) -> DataFrame:
@@ -158,51 +157,59 @@ def _snapshot_numbers(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted({r.snapshot for r in rows})
 
 
-def upsert_delivery(spark: SparkSession, table_dir: str, delivery_id: str, versions: DataFrame) -> DataFrame:
-    """Merge one delivery's versions into the current table at ``table_dir``.
+def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: dict[str, DataFrame]) -> DataFrame:
+    """Merge deliveries' versions into the current table at ``table_dir``.
 
     The table is a series of snapshots (``snapshot=<n>``), each one row per
     key with its tie-break fields and version count; a small ledger lists
-    the deliveries already merged.  A merge reads only the latest snapshot
-    and the new versions, never the history, and writes the next snapshot,
-    so the table being read is never overwritten.  A delivery already in
-    the ledger is skipped, so a rerun changes nothing.  Returns the current
-    rows.
+    the deliveries already merged.  All pending deliveries are merged with
+    the latest snapshot in one aggregation, never reading the history, and
+    written as the next snapshot, so the table being read is never
+    overwritten.  Deliveries already in the ledger are skipped, so a rerun
+    changes nothing.  Returns the current rows.
     """
     ledger_dir = f"{table_dir}/_deliveries"
     snapshots = _snapshot_numbers(spark, table_dir)
     applied = set()
     if snapshots:
         applied = {r.delivery_id for r in spark.read.parquet(ledger_dir).select("delivery_id").collect()}
-    if delivery_id not in applied:
-        fresh = versions.withColumn("__count", F.lit(1).cast("bigint"))
+    pending = {d: v for d, v in deliveries.items() if d not in applied}
+    if pending:
+        parts = [v.withColumn("__count", F.lit(1).cast("bigint")) for v in pending.values()]
         if snapshots:
             previous = spark.read.parquet(f"{table_dir}/snapshot={snapshots[-1]}")
-            fresh = previous.withColumnRenamed("versions", "__count").unionByName(fresh)
+            parts.insert(0, previous.withColumnRenamed("versions", "__count"))
+        fresh = reduce(DataFrame.unionByName, parts)
         nxt = (snapshots[-1] + 1) if snapshots else 1
         _merge_versions(fresh).write.mode("overwrite").parquet(f"{table_dir}/snapshot={nxt}")
-        spark.createDataFrame([(delivery_id, nxt)], "delivery_id string, snapshot bigint").write.mode(
+        spark.createDataFrame([(d, nxt) for d in pending], "delivery_id string, snapshot bigint").write.mode(
             "append"
         ).parquet(ledger_dir)
         snapshots.append(nxt)
     return _public(spark.read.parquet(f"{table_dir}/snapshot={snapshots[-1]}"))
 
 
+def upsert_delivery(spark: SparkSession, table_dir: str, delivery_id: str, versions: DataFrame) -> DataFrame:
+    """Merge one delivery into the current table (see :func:`upsert_deliveries`)."""
+    return upsert_deliveries(spark, table_dir, {delivery_id: versions})
+
+
 def upsert_drug_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the landed feed and the new delivery into the current table.
 
-    Two deliveries are merged in turn into the current table under
-    ``out_dir``: the landed feed, then the fetched delivery.  Each merge
-    reads only the previous snapshot (one row per key) and the new
-    versions; rerunning either merge changes nothing.
+    Both deliveries are merged into the current table under ``out_dir`` in
+    one pass; a later delivery merges with the latest snapshot (one row per
+    key) only.  Rerunning with the same deliveries changes nothing.
     """
     out_dir = out_dir or run_folder(spark, "upsert_drug_feed")
     landed = read_table(spark, data_dir, "medicare_data")
     records = feed_records(spark, data_dir)
-    table = f"{out_dir}/current"
-    upsert_delivery(spark, table, "landed", _versions(landed, records.limit(0)))
     last_fetch = records.agg(F.max("fetched_at")).first()[0]
-    return upsert_delivery(spark, table, f"feed-{last_fetch}", _versions(landed.limit(0), records))
+    deliveries = {
+        "landed": _versions(landed, records.limit(0)),
+        f"feed-{last_fetch}": _versions(landed.limit(0), records),
+    }
+    return upsert_deliveries(spark, f"{out_dir}/current", deliveries)
 
 
 def mark_changes(

@@ -103,3 +103,11 @@ def test_incremental_upsert_equals_full_merge_and_reruns_change_nothing(spark, d
     assert full.exceptAll(inc).count() == 0 and inc.exceptAll(full).count() == 0
     again = feed.upsert_delivery(spark, table, "feed", feed._versions(landed.limit(0), records))
     assert again.exceptAll(inc).count() == 0 and inc.exceptAll(again).count() == 0
+
+
+def test_upsert_job_rerun_changes_nothing(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = feed.upsert_drug_feed(spark, sf001, out_dir=out).collect()
+    second = feed.upsert_drug_feed(spark, sf001, out_dir=out).collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
+    assert spark.read.parquet(f"{out}/current/_deliveries").count() == 2
