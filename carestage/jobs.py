@@ -86,4 +86,5 @@ JOBS = {
     "drug_spend_by_state_and_class": drugs.drug_spend_by_state_and_class,
     "inpatient_outpatient_payment_gap": inpatient.inpatient_outpatient_payment_gap,
     "feed_delivery_reconciliation": feed.feed_delivery_reconciliation,
+    "hospital_quality_vs_payment": outpatient.hospital_quality_vs_payment,
 }

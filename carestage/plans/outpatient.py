@@ -251,3 +251,27 @@ def outpatient_payment_model(
         F.col("prediction").alias("expected_payment"),
         (F.col("label") - F.col("prediction")).alias("residual"),
     )
+
+
+def hospital_quality_vs_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and star rating: hospitals, those with 2013 outpatient
+    activity, their services and the services-weighted average payment.
+
+    Only rated hospitals (1 to 5) of the current directory count; outpatient
+    rows are the distinct 2013 rows, matched on the id padded to six digits.
+    Shows whether better rated hospitals are paid more for the same work.
+    """
+    hosp = hospital_directory_current(spark, data_dir).where(F.col("hospital_overall_rating").between(1, 5))
+    out13 = read_table(spark, data_dir, "outpatient_charges_2013").distinct()
+    rows = out13.select(
+        _padded_id().alias("norm_provider_id"), "outpatient_services", "average_total_payments"
+    )
+    matched = hosp.select("norm_provider_id", "state", "hospital_overall_rating").join(rows, "norm_provider_id", "left")
+    return matched.groupBy("state", "hospital_overall_rating").agg(
+        F.count_distinct("norm_provider_id").cast("bigint").alias("hospitals"),
+        F.count_distinct(F.when(F.col("outpatient_services").isNotNull(), F.col("norm_provider_id")))
+        .cast("bigint")
+        .alias("hospitals_with_outpatient"),
+        F.coalesce(F.sum("outpatient_services"), F.lit(0)).cast("bigint").alias("services_2013"),
+        weighted_mean("outpatient_services", "average_total_payments").alias("avg_payment_2013"),
+    )
