@@ -77,11 +77,24 @@ def register_raw(spark: SparkSession, table: str, path: str) -> str:
     """
     ensure_raw_namespace(spark)
     name = raw_name(table)
+    if spark.catalog.tableExists(name) and _location(spark, name) == _qualified(spark, path):
+        spark.catalog.refreshTable(name)
+        return name
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return name
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/") if rows else None
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the catalog records it (with a scheme)."""
+    return path.rstrip("/") if "://" in path or path.startswith("file:") else f"file:{path.rstrip('/')}"
+
+
 def scan_source(spark: SparkSession, table: str) -> DataFrame:
     """Scan a raw table by its logical name."""
     return spark.table(raw_name(table))
