@@ -367,7 +367,8 @@ def feed_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     A row is a new key when it is the first delivery of its drug-geography
     record, a revision when its values differ from the previous delivery,
     and an unchanged resend otherwise.  Late backfills count in the month
-    they were extracted.
+    they were extracted.  Months follow the session time zone, which the
+    jobs expect to be UTC.
     """
     m, _ = mark_changes(read_table(spark, data_dir, "medicare_data"))
     month = F.date_trunc("month", F.col(EXTRACTED_AT)).alias("delivery_month")
