@@ -11,6 +11,7 @@ the documents in them are in ascending order of doc_id.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,76 +30,112 @@ from carestage.sources.tables import read_table
 #: Id that ends each document.
 END_ID = 0
 #: Token ids of so many different words are remembered by each worker.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 2_000_000
+
+
+# kinds of bytes: white space, letters, digits, signs, and those that need a closer look
+_SPACE, _LETTER, _DIGIT, _SIGN, _OTHER = range(5)
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[[9, 10, 11, 12, 13, 32]] = _SPACE
+_KIND[33:127] = _SIGN
+_KIND[48:58] = _DIGIT
+_KIND[65:91] = _KIND[97:123] = _LETTER
+_KIND[[ord(c) for c in "'<|"]] = _OTHER  # contractions, special tokens like <|end|>
+
+#: The characters that stand for the 256 bytes in byte-level vocabularies:
+#: visible ones for themselves, the others for 256, 257, ...
+_VISIBLE = np.isin(np.arange(256), [*range(33, 127), *range(161, 173), *range(174, 256)])
+_CHARACTER = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
+
+
+def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where byte-level tokenizers surely cut UTF-8 texts, and which pieces are single words.
+
+    Cuts are before the last white space of a run (a space belongs to the word
+    after it, a line break is a piece of its own) and between letters, digits
+    and signs.  A piece with a byte that needs a closer look is not cut there.
+    """
+    kind = _KIND[data]
+    accents = np.flatnonzero(data[:-1] == 0xC3)  # Latin letters, but for the signs of multiplication and division
+    accents = accents[(data[accents + 1] != 0x97) & (data[accents + 1] != 0xB7)]
+    kind[accents] = kind[accents + 1] = _LETTER
+    before = np.append(np.uint8(_SPACE), kind[:-1])
+    visible = (data > 32) & ~np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))  # these may begin white space
+    opens = np.zeros(len(data) + 1, bool)
+    opens[:-1] = (kind != before) & (kind != _OTHER) & (before != _OTHER) & (kind != _SPACE) & (before != _SPACE)
+    last_space = np.flatnonzero(visible[1:] & ((data[:-1] == 32) | (data[:-1] == 10)))
+    opens[last_space] = True
+    opens[last_space[data[last_space] == 10] + 1] = True
+    # a text's last white space belongs to the text, whatever follows in data
+    ends = offsets[1:][offsets[1:] > 0]
+    opens[ends - 1] &= kind[ends - 1] != _SPACE
+    opens[offsets] = True
+    start = np.flatnonzero(opens[:-1])
+    end = np.append(start[1:], len(data))
+    odd = np.append(0, np.cumsum((kind == _OTHER) | (kind == _SPACE)))
+    leading = data[start] == 32 if len(start) else np.zeros(0, bool)
+    single = (odd[end] - odd[start] == leading) & (end - start > leading)
+    return start, single
 
 
 class Encoder:
-    """Encodes texts; each different word of a batch is encoded once.
+    """Encodes texts; each different word is encoded once and remembered.
 
-    Byte-level tokenizers cut a text before every space that precedes a
-    visible character, so the ids of the pieces between such spaces make up
-    the ids of the text.  Other tokenizers get whole texts.
+    Byte-level tokenizers encode the pieces of a text one by one, so the ids
+    of the pieces make up the ids of the text.  Other tokenizers get whole
+    texts.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         kind = repr(self.tokenizer.pre_tokenizer)
+        special = (t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.by_word = kind.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in kind and self.tokenizer.normalizer is None
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True
-        self.memo: dict[int, bytes] = {}
+        self.by_word &= all(re.fullmatch(r"<\|[A-Za-z]+\|>", t) for t in special)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.zeros(0, np.uint64)
+        self.first, self.length = np.zeros((2, 0), np.int64)
+        self.table = np.zeros(0, self.dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string column, and the number of ids of each text."""
         if not self.by_word:
-            found = [self._ids(e.ids) for e in self.tokenizer.encode_batch(["" if t is None else t for t in texts.to_pylist()], add_special_tokens=False)]
+            found = [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch(["" if t is None else t for t in texts.to_pylist()], add_special_tokens=False)]
             return np.concatenate([np.zeros(0, self.dtype), *found]), np.array([len(x) for x in found], np.int64)
         data, offsets = texts_as_bytes(texts)
-        following = np.append(data[1:], 0)
-        # bytes that may begin a white-space character don't open a piece
-        visible = (following > 32) & ~np.isin(following, (0xC2, 0xE1, 0xE2, 0xE3))
-        opens = (data == 32) & visible
-        opens[offsets[1:][offsets[1:] > 0] - 1] = False
-        opens[offsets[:-1][np.diff(offsets) > 0]] = True
-        start = np.flatnonzero(opens)
+        if not len(data):
+            return np.zeros(0, self.dtype), np.zeros(len(texts), np.int64)
+        start, single = cut_words(data, offsets)
         end = np.append(start[1:], len(data))
         different, at, which = np.unique(hash_ranges(data, start, end), return_index=True, return_inverse=True)
-        pieces = self._pieces(different.tolist(), data.tobytes(), start[at], end[at])
-        table = np.frombuffer(b"".join(pieces), self.dtype)
-        length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.dtype.itemsize
-        first = np.cumsum(length) - length
-        ids = table[ragged_ranges(first[which], length[which])]
-        total = np.append(0, np.cumsum(length[which]))
-        bounds = total[np.searchsorted(start, offsets)]
-        return ids, np.diff(bounds)
-
-    def _ids(self, ids: list[int]) -> np.ndarray:
-        return np.array(ids, self.dtype)
-
-    def _pieces(self, keys: list[int], data: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
-        """The ids of each piece, as bytes."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        memo, plain, other = self.memo, [], []
-        for i, key in enumerate(keys):
-            if key not in memo:
-                piece = data[start[i] : end[i]].decode()
-                whole = piece[0] == " " and len(piece.split()) == 1 and piece[-1] > " " and "<|" not in piece
-                (plain if whole else other).append((key, piece))
-        for i in range(0, len(plain), 20_000):
-            some = plain[i : i + 20_000]
-            ids = self._ids(self.tokenizer.encode("".join(p for _, p in some), add_special_tokens=False).ids)
-            cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * self.dtype.itemsize
-            if len(cuts) != len(some) + 1:
-                other += some
-                continue
-            raw = ids.tobytes()
-            memo.update((key, raw[a:b]) for (key, _), a, b in zip(some, cuts, cuts[1:], strict=False))
-        for (key, _), found in zip(other, self.tokenizer.encode_batch([p for _, p in other], add_special_tokens=False), strict=True):
-            memo[key] = self._ids(found.ids).tobytes()
-        return [memo[key] for key in keys]
+        if len(self.keys) > MEMO_WORDS:
+            self._forget()
+        place = np.searchsorted(self.keys, different)
+        new = np.append(self.keys, np.uint64(0))[place] != different
+        new |= place == len(self.keys)
+        self._learn(different[new], place[new], data, start[at[new]], end[at[new]], single[at[new]])
+        place = np.searchsorted(self.keys, different)[which]
+        length = self.length[place]
+        ids = self.table[ragged_ranges(self.first[place], length)]
+        return ids, np.diff(np.append(0, np.cumsum(length))[np.searchsorted(start, offsets)])
+
+    def _learn(self, keys: np.ndarray, place: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray, single: np.ndarray) -> None:
+        """Encode new pieces and file them under their keys."""
+        word = self.tokenizer.model.tokenize
+        characters, raw = _CHARACTER[data].tobytes().decode("utf-16-le"), data.tobytes()
+        ids, length = [], []
+        for a, b, alone in zip(start.tolist(), end.tolist(), single.tolist(), strict=True):
+            found = [t.id for t in word(characters[a:b])] if alone else self.tokenizer.encode(raw[a:b].decode(), add_special_tokens=False).ids
+            ids += found
+            length.append(len(found))
+        length = np.array(length, np.int64)
+        self.first = np.insert(self.first, place, len(self.table) + np.cumsum(length) - length)
+        self.length = np.insert(self.length, place, length)
+        self.keys = np.insert(self.keys, place, keys)
+        self.table = np.append(self.table, np.array(ids, self.dtype))
 
 
 _encoders: dict[int, Encoder] = {}

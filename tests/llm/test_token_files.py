@@ -28,7 +28,7 @@ def expected_rows(rows):
     return out
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=600, deadline=None)
 @given(st.lists(st.text(alphabet="ab  é\n\t 　'!<|世1", max_size=25), min_size=1, max_size=6))
 def test_word_by_word_ids_equal_those_of_whole_texts(texts):
     ids, length = ENCODER.encode(pa.array(texts))
@@ -37,7 +37,7 @@ def test_word_by_word_ids_equal_those_of_whole_texts(texts):
 
 def test_special_tokens_in_a_text():
     text = "a <|endoftext|> b<|endoftext|>"
-    assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert ENCODER.by_word and ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
 def test_files_hold_every_document_in_order(spark, documents):
