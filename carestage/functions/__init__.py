@@ -8,6 +8,7 @@ from carestage.functions.cleaning import (
     flag_present,
     hash_key,
     is_blank_ascii,
+    is_json_object,
     number_as_provider_id,
     pad_provider_id,
     parse_double,
@@ -24,6 +25,7 @@ __all__ = [
     "flag_present",
     "hash_key",
     "is_blank_ascii",
+    "is_json_object",
     "number_as_provider_id",
     "pad_provider_id",
     "parse_double",

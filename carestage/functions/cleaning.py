@@ -44,8 +44,13 @@ def parse_integer(c: ColumnLike) -> Column:
 
 
 def parse_double(c: ColumnLike) -> Column:
-    """Text parsed as a 64-bit float; blank or malformed text gives NULL."""
-    return _col(c).try_cast("double")
+    """Text parsed as a 64-bit float; blank or malformed text gives NULL.
+
+    Hexadecimal numbers and the type suffixes d and f, which a cast takes for
+    numbers, are malformed here.
+    """
+    c = _col(c)
+    return F.when(~c.rlike(r"(?i)0x|[0-9.][df]\s*$"), c.try_cast("double"))
 
 
 def decode_flag(c: ColumnLike, yes: str, no: str) -> Column:
@@ -116,3 +121,16 @@ def category(c: ColumnLike, missing: str = "(blank)") -> Column:
     """A text category for model features: NULL or blank becomes ``missing``."""
     c = _col(c)
     return F.when(c.isNull() | (F.trim(c) == ""), F.lit(missing)).otherwise(c)
+
+
+def is_json_object(c: ColumnLike) -> Column:
+    """True if text is exactly one JSON object, with nothing before or after it.
+
+    Spark's JSON functions stop reading at the end of the first value, so the
+    text is also read as a member of an object that goes on after it, with the
+    text's own hash.
+    """
+    c = _col(c)
+    mark = F.xxhash64(c)
+    inside = F.from_json(F.concat(F.lit('{"v":'), c, F.lit(',"end":'), mark.cast("string"), F.lit("}")), "end bigint")["end"]
+    return F.coalesce(F.json_object_keys(c).isNotNull() & (inside == mark), F.lit(False))

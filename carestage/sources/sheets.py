@@ -13,7 +13,7 @@ def read_sheet(
     paths: str | Sequence[str],
     columns: Sequence[str] | None = None,
     rename: Mapping[str, str] | None = None,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV exports with a header row, every cell as text.
 
@@ -21,9 +21,9 @@ def read_sheet(
     their surrounding white space; an empty cell, quoted or not, is NULL.
     Columns are bound by header name (``rename`` maps header names such as
     ``PRIMARY TABULATION`` to raw column names), then ``columns`` are
-    selected by name, so a reordered export still lands correctly.  Files
-    split across tasks unless ``multiline`` is needed for quoted line
-    breaks.
+    selected by name, so a reordered export still lands correctly.  Quoted
+    cells may hold line breaks; without ``multiline`` they may not, and
+    large files split across tasks.
     """
     df = (
         spark.read.option("header", True)

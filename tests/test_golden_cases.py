@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carestage import functions as cf
 from carestage.operators.quality import check_not_null, check_range, check_unique
+from carestage.plans.inpatient import _number
 
 
 def _one(spark, values, expr, typ="string"):
@@ -34,6 +35,20 @@ def test_integer_rule(spark, text, value):
 def test_double_rule(spark):
     got = _one(spark, ["123456789.12", None, "", "  ", "Not Available", "1,234", "$5"], cf.parse_double)
     assert got == [123456789.12, None, None, None, None, None, None]
+    got = _one(spark, ["12d", "1.5F", "12. d", "0x1p3", "1e5", " 007 ", "-inf"], cf.parse_double)
+    assert got == [None, None, None, None, 1e5, 7.0, float("-inf")]
+
+
+def test_exactly_one_json_object(spark):
+    # made-up damaged lines
+    good = ['{}', ' {"a": {"b": [1, "}"]}} ', '{"end": 5}']
+    bad = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1', '[{"a":1}]', '"text"', '1', '', None, '{"a":1},"end":1}']
+    assert _one(spark, good + bad, cf.is_json_object) == [True] * len(good) + [False] * len(bad)
+
+
+def test_numbers_in_inpatient_lines(spark):
+    texts = ["007", "12", "-1.50", "$5", "1,000", "12d", ""]
+    assert _one(spark, texts, lambda c: _number(F.col(c) if isinstance(c, str) else c, "double")) == [7.0, 12.0, -1.5, None, None, None, None]
 
 
 def test_flag_rules(spark):
