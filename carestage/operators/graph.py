@@ -1,12 +1,9 @@
-"""Connected components over rows that share keys.
-
-Rows are nodes; a key (an id, a name-and-ZIP signature, ...) joins every
-row that carries it.  Instead of materialising all row pairs of a key, the
-graph is kept bipartite (row -- key) and labels are propagated: each key
-takes the least label of its rows, then each row the least label of its
-keys.  A key carried by a third of all rows is one partial aggregation, not
-a quadratic fan-out.  Labels are checkpointed every round to the shared
-checkpoint folder, which bounds lineage and survives lost executors.
+"""Connected components over links, and over rows that share keys.
+
+A component is found by pointing nodes at ever smaller neighbours, so long
+chains take few rounds and no round makes the graph larger.  Rows that share a
+key are each linked to the key's least row, never to each other: a key carried
+by a third of all rows is one partial aggregation, not a quadratic fan-out.
 """
 
 from __future__ import annotations
@@ -14,29 +11,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestage.session import ensure_checkpoint_dir
+from carestage.session import keep
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """Smallest node that each node of ``links`` (a, b) can reach.
+
+    Returns (node, root); a node that reaches no smaller one has no row.  Each round points a
+    node and its neighbours at the smallest of them, alternately for larger
+    and for smaller neighbours, so a chain of n links takes about log n
+    rounds.  The number of links never grows.
+    """
+    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+    while True:
+        # larger neighbours move to the smallest neighbour
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+        edges = keep(large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v"), "large")
+        # smaller neighbours, and the node itself, move to the smallest one
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = keep(moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "small")
+        # done when every node has one root, and no root has one of its own
+        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("roots"), F.lit(0).alias("is_root")).unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("roots"), F.lit(1).alias("is_root")))
+        if ends.groupBy("node").agg((F.sum("roots") + F.max("is_root")).alias("n")).where("n > 1").isEmpty():
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the least node id of its component.
 
     ``nodes`` has a ``node`` column (unique ids); ``edges`` has ``node`` and
     ``key`` columns.  Returns ``node`` and ``component``.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("component").alias("kmin"))
-        best = edges.join(key_min, "key").groupBy("node").agg(F.min("kmin").alias("cmin"))
-        step = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("cmin"), F.col("component"))).alias("component"),
-            F.coalesce(F.col("cmin") < F.col("component"), F.lit(False)).alias("changed"),
-        )
-        step = step.checkpoint(eager=True)
-        labels = step.select("node", "component")
-        if step.where(F.col("changed")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    least = edges.groupBy("key").agg(F.min("node").alias("b"))
+    roots = connected(edges.join(least, "key").select(F.col("node").alias("a"), "b"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned around: adaptive execution re-plans joins
 # (broadcast only after measuring a side), coalesces small shuffle partitions
@@ -66,3 +66,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Cuts the lineage: what follows does not repeat the work, and a lost
+    executor takes nothing with it.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'kept')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
