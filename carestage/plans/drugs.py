@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from carestage import functions as cf
 from carestage.operators.latest import latest_per_key
 from carestage.operators.ranking import group_median, rank_within_groups, top_k_within_groups
-from carestage.operators.sketches import frequent_items
 from carestage.plans.staging import prescription_columns
 from carestage.session import ensure_checkpoint_dir
 from carestage.schemas import DRUG_BUSINESS_KEY, DRUG_VALUE_COLUMNS, EXTRACTED_AT, RAW_ID
@@ -363,22 +362,16 @@ def approx_distinct_drugs_by_state(spark: SparkSession, data_dir: str, rsd: floa
     )
 
 
-def heavy_hitter_generics(
-    spark: SparkSession, data_dir: str, share: float = 0.01, capacity: int = 2000
-) -> DataFrame:
-    """Generic names holding at least ``share`` of all delivered records.
+def heavy_hitter_generics(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Generic names holding at least ``share`` of all delivered records, with their counts.
 
-    One pass over the feed with a Misra-Gries summary per task.  Estimates
-    undercount by at most ``total / (capacity + 1)``, so reporting every
-    estimate above ``share - 1 / (capacity + 1)`` keeps every true heavy
-    hitter.
+    The counts are exact: they are summed up in each task before the shuffle,
+    so a very common name costs no more than a rare one.
     """
     raw = read_table(spark, data_dir, "medicare_data")
-    generic = cf.trim_spaces("gnrc_name")
-    items = raw.select(F.when(generic != "", generic).alias("generic"))
-    est = frequent_items(items, "generic", capacity)
-    slack = 1.0 / (capacity + 1)
-    return est.where(F.col("estimated_rows") >= (share - slack) * F.col("total_rows"))
+    generic, total = cf.trim_spaces("gnrc_name"), raw.count()
+    counts = raw.where(generic != "").groupBy(generic.alias("generic")).agg(F.count(F.lit(1)).alias("estimated_rows"))
+    return counts.where(F.col("estimated_rows") >= share * total).withColumn("total_rows", F.lit(total).cast("bigint"))
 
 
 def stratified_review_sample(

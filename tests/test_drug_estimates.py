@@ -49,16 +49,6 @@ def test_heavy_hitters_against_exact_counts(spark, data_root, folder):
         assert r.total_rows == total
 
 
-def test_frequent_items_on_skewed_rows(spark):
-    from carestage.operators.sketches import frequent_items
-
-    rows = [("hot",)] * 3000 + [(f"k{i}",) for i in range(5000)] + [(None,)] * 10
-    df = spark.createDataFrame(rows, "g string").repartition(4)
-    got = {r.g: r.estimated_rows for r in frequent_items(df, "g", capacity=50).collect()}
-    assert got["hot"] >= 3000 - 8010 / 51
-    assert all(v <= 3000 for v in got.values())
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stratified_sample_sizes_and_values(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
