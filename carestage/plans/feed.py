@@ -13,7 +13,6 @@ kept, NULL equal to NULL.  Three ways to bring a delivery in:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +25,7 @@ from carestage.operators.ranking import join_on_keys
 from carestage.schemas import DRUG_BUSINESS_KEY, DRUG_VALUE_COLUMNS, EXTRACTED_AT, MEDICARE_FEED_COLUMNS, RAW_ID
 from carestage.session import ensure_checkpoint_dir, run_folder
 from carestage.sources.api import parse_feed_pages
-from carestage.sources.catalog import land_raw, raw_name
+from carestage.sources.catalog import land_raw, open_raw, raw_name
 from carestage.sources.tables import read_table
 
 KEY_PREFIX = "__k_"
@@ -83,14 +82,16 @@ def sync_new_rows(spark: SparkSession, records: DataFrame, table: str = "medicar
     return new
 
 
-def sync_drug_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed table, sync the fetched delivery into it, return the result.
+def sync_drug_feed(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Sync the fetched delivery into ``raw.medicare_data`` and return the table.
 
-    ``raw.medicare_data`` is first loaded with the landed feed of
-    ``data_dir``; the sync then appends the new records of
-    ``drug_api_pages``.  Running the sync a second time appends nothing.
+    The table lives in ``raw_dir``, which outlasts the application; only if it
+    is not there yet is it loaded with the landed feed of ``data_dir``.  The
+    sync appends the new records of ``drug_api_pages``; a second one appends
+    nothing.  Without ``raw_dir`` the table is a new one.
     """
-    land_raw(read_table(spark, data_dir, "medicare_data"), "medicare_data", mode="overwrite")
+    if raw_dir is None or not open_raw(spark, "medicare_data", raw_dir):
+        land_raw(read_table(spark, data_dir, "medicare_data"), "medicare_data", folder=raw_dir or run_folder(spark, "sync_drug_feed"))
     sync_new_rows(spark, feed_records(spark, data_dir))
     return spark.table(raw_name("medicare_data"))
 
@@ -148,68 +149,57 @@ def current_versions(landed: DataFrame, records: DataFrame) -> DataFrame:
     return _public(_merge_versions(_versions(landed, records).withColumn("__count", F.lit(1).cast("bigint"))))
 
 
-def _snapshot_numbers(spark: SparkSession, table_dir: str) -> list[int]:
-    """Snapshots listed in the ledger, in order (empty for a new table)."""
+def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the finished snapshots, in order (none for a new table)."""
     try:
-        rows = spark.read.parquet(f"{table_dir}/_deliveries").select("snapshot").collect()
+        return sorted(r.snapshot for r in spark.read.parquet(f"{table_dir}/_snapshots").collect())
     except AnalysisException:
         return []
-    return sorted({r.snapshot for r in rows})
 
 
-def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: dict[str, DataFrame]) -> DataFrame:
-    """Merge deliveries' versions into the current table at ``table_dir``.
+def upsert_versions(spark: SparkSession, table_dir: str, versions: DataFrame) -> DataFrame:
+    """Merge ``versions`` (see :func:`_versions`) into the current table at ``table_dir``.
 
     The table is a series of snapshots (``snapshot=<n>``), each one row per
-    key with its tie-break fields and version count; a small ledger lists
-    the deliveries already merged.  All pending deliveries are merged with
-    the latest snapshot in one aggregation, never reading the history, and
-    written as the next snapshot, so the table being read is never
-    overwritten.  Deliveries already in the ledger are skipped, so a rerun
-    changes nothing.  Returns the current rows.
+    key with its tie-break fields and version count.  The identities of the
+    versions merged into each are kept beside it, so a delivery may be handed
+    in again, alone or as part of a longer one: only versions not merged yet
+    count.  Those are merged with the latest snapshot, never with the history,
+    into the next one.  A snapshot counts once it is listed as finished, so
+    nothing is half merged after a failure.  Returns the current rows.
     """
-    ledger_dir = f"{table_dir}/_deliveries"
-    snapshots = _snapshot_numbers(spark, table_dir)
-    applied = set()
-    if snapshots:
-        applied = {r.delivery_id for r in spark.read.parquet(ledger_dir).select("delivery_id").collect()}
-    pending = {d: v for d, v in deliveries.items() if d not in applied}
-    if pending:
-        parts = [v.withColumn("__count", F.lit(1).cast("bigint")) for v in pending.values()]
-        if snapshots:
-            previous = spark.read.parquet(f"{table_dir}/snapshot={snapshots[-1]}")
-            parts.insert(0, previous.withColumnRenamed("versions", "__count"))
-        fresh = reduce(DataFrame.unionByName, parts)
-        nxt = (snapshots[-1] + 1) if snapshots else 1
-        _merge_versions(fresh).write.mode("overwrite").parquet(f"{table_dir}/snapshot={nxt}")
-        spark.createDataFrame([(d, nxt) for d in pending], "delivery_id string, snapshot bigint").write.mode(
-            "append"
-        ).parquet(ledger_dir)
-        snapshots.append(nxt)
-    return _public(spark.read.parquet(f"{table_dir}/snapshot={snapshots[-1]}"))
-
-
-def upsert_delivery(spark: SparkSession, table_dir: str, delivery_id: str, versions: DataFrame) -> DataFrame:
-    """Merge one delivery into the current table (see :func:`upsert_deliveries`)."""
-    return upsert_deliveries(spark, table_dir, {delivery_id: versions})
+    done = _snapshots(spark, table_dir)
+    identity = F.md5(F.to_json(F.struct("source", "version_time", "__tie", "__off", "__idx")))
+    new = versions.withColumn("__id", identity)
+    if done:
+        merged = spark.read.parquet(*(f"{table_dir}/merged={n}" for n in done))
+        new = new.join(merged, "__id", "left_anti")
+    number = (done[-1] if done else 0) + 1
+    pending = f"{table_dir}/pending={number}"
+    new.write.mode("overwrite").parquet(pending)
+    new = spark.read.schema(new.schema).parquet(pending)
+    if not done or not new.isEmpty():
+        rows = new.drop("__id").withColumn("__count", F.lit(1).cast("bigint"))
+        if done:
+            previous = spark.read.parquet(f"{table_dir}/snapshot={done[-1]}")
+            rows = rows.unionByName(previous.withColumnRenamed("versions", "__count"))
+        _merge_versions(rows).write.mode("overwrite").parquet(f"{table_dir}/snapshot={number}")
+        new.select("__id").write.mode("overwrite").parquet(f"{table_dir}/merged={number}")
+        spark.createDataFrame([(number,)], "snapshot bigint").write.mode("append").parquet(f"{table_dir}/_snapshots")
+        done.append(number)
+    return _public(spark.read.parquet(f"{table_dir}/snapshot={done[-1]}"))
 
 
 def upsert_drug_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the landed feed and the new delivery into the current table.
+    """Merge the landed feed and the fetched delivery into the current table.
 
-    Both deliveries are merged into the current table under ``out_dir`` in
-    one pass; a later delivery merges with the latest snapshot (one row per
-    key) only.  Rerunning with the same deliveries changes nothing.
+    The current table lies under ``out_dir``.  Each month the job can be given
+    all that has been landed and fetched so far, or only what is new: the
+    result is the same, and a rerun changes nothing.
     """
     out_dir = out_dir or run_folder(spark, "upsert_drug_feed")
-    landed = read_table(spark, data_dir, "medicare_data")
-    records = feed_records(spark, data_dir)
-    last_fetch = records.agg(F.max("fetched_at")).first()[0]
-    deliveries = {
-        "landed": _versions(landed, records.limit(0)),
-        f"feed-{last_fetch}": _versions(landed.limit(0), records),
-    }
-    return upsert_deliveries(spark, f"{out_dir}/current", deliveries)
+    versions = _versions(read_table(spark, data_dir, "medicare_data"), feed_records(spark, data_dir))
+    return upsert_versions(spark, f"{out_dir}/current", versions)
 
 
 def mark_changes(

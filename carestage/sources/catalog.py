@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestage.functions import repeatable_uuid
 from carestage.schemas import EXTRACTED_AT, RAW_ID
-from carestage.session import app_root
+from carestage.session import app_root, run_folder
 
 RAW_DB = "raw"
 
@@ -51,11 +52,16 @@ def stamp_audit(
     return df.select(rid.alias(RAW_ID), ts.alias(EXTRACTED_AT), *rest)
 
 
-def land_raw(df: DataFrame, table: str, mode: str = "overwrite") -> str:
+def land_raw(df: DataFrame, table: str, mode: str = "overwrite", folder: str | None = None) -> str:
     """Write ``df`` as table ``raw.<table>`` (``overwrite`` or ``append``).
 
     An append to an existing table inserts by column name; an overwrite
     replaces the table's rows, so a rerun never doubles them.
+
+    The files lie in ``folder``/``table``, where later applications find them
+    (see :func:`open_raw`), or in a new folder of this application.  The
+    catalog only points at them: registering other files under the name, or
+    dropping it, deletes none.
     """
     spark = df.sparkSession
     ensure_raw_namespace(spark)
@@ -64,11 +70,24 @@ def land_raw(df: DataFrame, table: str, mode: str = "overwrite") -> str:
         target_cols = spark.table(name).columns
         df.select(*target_cols).write.insertInto(name)
     else:
-        df.write.mode(mode).format("parquet").saveAsTable(name)
+        path = f"{folder or run_folder(spark, 'raw')}/{table}"
+        df.write.mode(mode).parquet(path)
+        register_raw(spark, table, path)
     refresh_dependents(spark, table)
     return name
 
 
+def open_raw(spark: SparkSession, table: str, folder: str) -> bool:
+    """Register ``raw.<table>`` if it was landed in ``folder`` before; say whether it was."""
+    path = f"{folder.rstrip('/')}/{table}"
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    register_raw(spark, table, path)
+    return True
+
+
 def register_raw(spark: SparkSession, table: str, path: str) -> str:
     """Register landed files at ``path`` as table ``raw.<table>``.
 

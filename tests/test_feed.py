@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from carestage.plans import feed
+from carestage.plans import feed, staging
 from carestage.plans.reference_sql import reference_sql
 from carestage.schemas import MEDICARE_FEED_COLUMNS
 from carestage.sources.api import parse_feed_pages, read_api
@@ -98,16 +98,47 @@ def test_incremental_upsert_equals_full_merge_and_reruns_change_nothing(spark, d
     records = feed.feed_records(spark, d)
     full = feed.current_versions(landed, records)
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
-    feed.upsert_delivery(spark, table, "landed", feed._versions(landed, records.limit(0)))
-    inc = feed.upsert_delivery(spark, table, "feed", feed._versions(landed.limit(0), records))
+    feed.upsert_versions(spark, table, feed._versions(landed, records.limit(0)))
+    inc = feed.upsert_versions(spark, table, feed._versions(landed.limit(0), records))
     assert full.exceptAll(inc).count() == 0 and inc.exceptAll(full).count() == 0
-    again = feed.upsert_delivery(spark, table, "feed", feed._versions(landed.limit(0), records))
+    again = feed.upsert_versions(spark, table, feed._versions(landed.limit(0), records))
     assert again.exceptAll(inc).count() == 0 and inc.exceptAll(again).count() == 0
 
 
+def test_second_month_equals_one_load_of_both(spark, sf001):
+    """Month 1, then months 1 and 2 together: landed rows and pages of either month count once."""
+    landed, pages = (read_table(spark, sf001, t) for t in ("medicare_data", "drug_api_pages"))
+    out, one, both = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    landed.where("crc32(_airbyte_raw_id) % 2 = 0").write.parquet(f"{one}/medicare_data.parquet")
+    pages.where("page_offset < 1000").write.parquet(f"{one}/drug_api_pages.parquet")
+    landed.write.parquet(f"{both}/medicare_data.parquet")
+    pages.write.parquet(f"{both}/drug_api_pages.parquet")
+    first = feed.upsert_drug_feed(spark, one, out_dir=out).count()
+    got = feed.upsert_drug_feed(spark, both, out_dir=out)
+    want = feed.current_versions(landed, feed.feed_records(spark, sf001))
+    assert first < want.count() == got.count()
+    assert want.exceptAll(got).count() == 0
+
+
 def test_upsert_job_rerun_changes_nothing(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = feed.upsert_drug_feed(spark, sf001, out_dir=out).collect()
     second = feed.upsert_drug_feed(spark, sf001, out_dir=out).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
-    assert spark.read.parquet(f"{out}/current/_deliveries").count() == 2
+    assert spark.read.parquet(f"{out}/current/_snapshots").count() == 1
+
+
+def test_raw_table_outlasts_staging_and_reruns(spark, sf001):
+    """Staging points the raw name at other files; the synced ones must stay."""
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = feed.sync_drug_feed(spark, sf001, raw_dir=raw).count()
+    staging.stage_prescriptions(spark, sf001).count()
+    assert spark.read.parquet(f"{raw}/medicare_data").count() == first > read_table(spark, sf001, "medicare_data").count()
+    assert feed.sync_drug_feed(spark, sf001, raw_dir=raw).count() == first
+
+
+def test_damaged_response_does_not_hide_a_good_one(spark):
+    # made-up fetch log: a body with text after its object, then a good retry
+    rows = [(0, 1, 200, '{"data": [{"Brnd_Name": "bad"}]} x'), (0, 2, 200, '{"data": [{"Brnd_Name": "good"}]}')]
+    df = spark.createDataFrame(rows, "page_offset long, fetch_id long, status_code int, body string")
+    assert [r.brnd_name for r in parse_feed_pages(df.withColumn("fetched_at", F.timestamp_seconds("fetch_id"))).collect()] == ["good"]
