@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestage.llm.shared import keep, new_folder
+from carestage.llm.shared import new_folder
+from carestage.session import keep
 from carestage.sources.tables import stream_path, table_path
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +38,8 @@ def update_digest_state(spark: SparkSession, path: str, state: str) -> None:
     """Fold the files at ``path`` that ``state`` has not seen into the keyed state."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    # many small stores: don't reserve disk for each in advance
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     schema = spark.read.parquet(path).schema
     # NULL ids come last: a row that has an id stays rather than one without
