@@ -8,21 +8,23 @@ documents' full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestage.llm.shared import connected, keep
 from carestage.llm.words import chunks, gram_hashes, hash_words, mix, numbers
+from carestage.operators.graph import connected
+from carestage.session import keep
 from carestage.sources.tables import read_table
 
 #: Bins of a sketch.
 SKETCH_SIZE = 144
 #: Pairs at the wanted similarity that may share no bucket, at most.
 MISSED = 1e-4
+#: Times that a bucket's members are compared with two chosen ones.
+ROUNDS = 2
 
 
 def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +98,7 @@ def _set_digests(shingles: np.ndarray, first: np.ndarray) -> list[bytes | None]:
 
 
 def sketch_documents(docs: DataFrame, k: int, similarity: float) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, node (digest of its set) and its band keys."""
+    """Per row of ``docs``: doc_id, tag (hash of its text), n_shingles, node (digest of its set) and its band keys."""
     rows = rows_per_band(similarity)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,15 +108,16 @@ def sketch_documents(docs: DataFrame, k: int, similarity: float) -> DataFrame:
                 keys = _band_keys(sketches(shingles, first, SKETCH_SIZE), rows).view(np.int64)
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(a, b - a), pa.array(np.diff(first), pa.int64()), pa.array(_set_digests(shingles, first), pa.binary()), lists],
-                    ["doc_id", "n_shingles", "node", "bands"],
+                    [batch["doc_id"].slice(a, b - a), batch["tag"].slice(a, b - a), pa.array(np.diff(first), pa.int64()), pa.array(_set_digests(shingles, first), pa.binary()), lists],
+                    ["doc_id", "tag", "n_shingles", "node", "bands"],
                 )
 
-    return _plain(docs).mapInArrow(sketch, "doc_id long, n_shingles long, node binary, bands array<long>")
+    return _plain(docs).mapInArrow(sketch, "doc_id long, tag long, n_shingles long, node binary, bands array<long>")
 
 
 def _plain(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("tag"), text.alias("text"))
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
@@ -154,31 +157,56 @@ def confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
 def _link(docs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
     """(node, root) for the different sets that links join.
 
-    No bucket is searched pair by pair.  In each round every bucket that still
-    holds more than one group has two of its members, other ones each time,
-    compared with its members of other groups.  Rounds go on until new
-    members find no further link.
+    No bucket is searched pair by pair.  First each bucket's members are
+    compared with its most central one (the one with most company in all its
+    buckets, such as the original of many copies) and with a random one.
+    Buckets that still hold more than one group then get other random members
+    to compare with.  Similar documents share several buckets, so each link
+    has many chances to show, and one path of links is enough for a group.
     """
     members = nodes.select("node", "id", "n_shingles", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("key")
+    shared = members.groupBy("key").agg(F.count("*").alias("company")).where("company > 1")
     members = keep(members.join(shared, "key"), "buckets")
-    texts = keep(_texts_of(docs, members.select("node", "id").distinct(), k), "texts")
+    company = members.groupBy("node", "id").agg(F.sum("company").alias("company"))
+    texts = keep(_texts_of(docs, company.select("node", "id"), k), "texts")
+    members = keep(members.drop("company").join(company.drop("id"), "node"), "members")
     links = pairs = None
     roots = members.sparkSession.createDataFrame([], "node binary, root binary")
-    for turn in count():
-        grouped = members.join(roots, "node", "left").select("key", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
-        member = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n_shingles", "root")
-        chosen = grouped.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min(member).alias("one"), F.max(member).alias("two")).where("lo <> hi")
-        chosen = chosen.select("key", F.explode(F.array("one", "two")).alias("other"))
-        met = grouped.join(chosen, "key").where("root <> other.root").where(F.least("n_shingles", "other.n_shingles") * 100 >= F.greatest("n_shingles", "other.n_shingles") * percent)
-        new = met.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+    for turn in range(ROUNDS):
+        grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).withColumn("random", F.xxhash64("node", "key", F.lit(turn)))
+        member = ("node", "n_shingles", "root")
+        central = F.struct("random" if turn else "company", *member)
+        chosen = grouped.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.max(central).alias("one"), F.min(F.struct("random", *member)).alias("two")).where("lo <> hi")
+        chosen = keep(chosen, "chosen")
+        met = grouped.join(chosen, "key")
+        new = None
+        for other in ("one", "two"):
+            sizes = F.col("n_shingles"), F.col(f"{other}.n_shingles")
+            found = met.where(f"root <> {other}.root").where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+            found = found.select(F.least("node", f"{other}.node").alias("a"), F.greatest("node", f"{other}.node").alias("b"))
+            new = found if new is None else new.unionByName(found)
+        new = new.distinct()
         new = keep(new if pairs is None else new.join(pairs, ["a", "b"], "left_anti"), "pairs")
         found = keep(confirm(new, texts, k, percent), "links")
         if found.isEmpty():
-            return roots
+            break
         pairs = new if pairs is None else pairs.unionByName(new)
         links = found if links is None else links.unionByName(found)
         roots = connected(links)
+        members = members.join(chosen.select("key"), "key", "left_semi")
+    return roots
+
+
+def _groups(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    rows = keep(sketch_documents(docs, k, percent / 100), "sketches")
+    # equal sets are one node from here on
+    nodes = keep(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "nodes")
+    roots = _link(docs, nodes, k, percent)
+    grouped = nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
+    least = grouped.groupBy("root").agg(F.min("id").alias("component"))
+    components = grouped.join(least, "root").select("node", "component")
+    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component"))
+    return rows.join(components, "node", "left").select("doc_id", "tag", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -190,15 +218,16 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     the row's own).  Texts without words, NULL included, are linked with
     nothing.  Rows that repeat a doc_id get a row each.
     """
-    rows = keep(sketch_documents(docs, k, percent / 100), "sketches")
-    # equal sets are one node from here on
-    nodes = keep(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "nodes")
-    roots = _link(docs, nodes, k, percent)
-    grouped = nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
-    least = grouped.groupBy("root").agg(F.min("id").alias("component"))
-    components = grouped.join(least, "root").select("node", "component")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component"))
-    return rows.join(components, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return _groups(docs, k, percent).drop("tag")
+
+
+def one_of_each(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps; of rows that repeat one, a single one."""
+    kept = _groups(docs, k, percent).where("kept").select(F.col("doc_id").alias("kept_id"), "tag").distinct().alias("kept")
+    ours = F.struct(*(docs[c].alias(f"column_{i}") for i, c in enumerate(docs.columns)))
+    rows = docs.select(ours.alias("row"), docs["doc_id"].cast("long").alias("id"), F.xxhash64(F.coalesce(docs["text"], F.lit(""))).alias("own_tag"))
+    found = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("own_tag") == F.col("kept.tag")), "left_semi").dropDuplicates(["id", "own_tag"])
+    return found.select(*(F.col(f"row.column_{i}").alias(c) for i, c in enumerate(docs.columns)))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,54 +1,14 @@
-"""Folders, checkpoints and connected components for the corpus jobs."""
+"""Folders for the files that corpus jobs write themselves."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from carestage.session import run_folder
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    Cuts the lineage: what follows does not repeat the work, and a lost
-    executor takes nothing with it.
-    """
-    spark = df.sparkSession
-    path = f"{run_folder(spark, 'corpus')}/{name}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new folder, seen by all executors, for files that a job writes itself."""
     return f"{run_folder(spark, 'corpus')}/{name}-{uuid.uuid4().hex[:8]}"
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """Smallest node that each node of ``links`` (a, b) can reach.
-
-    Returns (node, root); a node that reaches no smaller one has no row.  Each round points a
-    node and its neighbours at the smallest of them, alternately for larger
-    and for smaller neighbours, so a chain of n links takes about log n
-    rounds.  The number of links never grows.
-    """
-    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        # larger neighbours move to the smallest neighbour
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
-        moved = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = keep(moved.where("u <> v").distinct(), "large")
-        # smaller neighbours, and the node itself, move to the smallest one
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = keep(moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "small")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = now

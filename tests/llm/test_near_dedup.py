@@ -4,8 +4,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from carestage.llm.near_dedup import near_copies, near_duplicates, rows_per_band, shingle_sets, sketches
+from carestage.llm.near_dedup import near_copies, near_duplicates, one_of_each, rows_per_band, shingle_sets, sketches
 
 
 def shingles(text, k):
@@ -53,6 +54,15 @@ def test_groups_equal_those_of_all_pairs(spark, documents, k, percent):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected_rows(rows, k, percent)
 
 
+def test_one_row_of_each_group_stays(spark, documents):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(4, text), (2, f"{text} more"), (2, f"{text} more"), (9, "other"), (2, "unlike"), (None, None), (None, None), (5, "")]
+    docs = documents(rows).withColumn("tag", F.lit("x"))
+    left = one_of_each(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=repr) == sorted([(2, f"{text} more"), (9, "other"), (2, "unlike"), (None, None), (5, "")], key=repr)
+
+
 def test_empty_table(spark, documents):
     assert near_duplicates(documents([])).collect() == []
 
