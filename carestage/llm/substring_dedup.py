@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestage.llm.words import Words, chunks, gram_hashes, hash_words, mix, ragged_ranges
@@ -26,8 +26,10 @@ WINDOW, SHORTEST = 20, 10
 GATHERED = 2_000_000
 
 _KEYS = ["doc_id", "tag"]
+#: A position holds, above this bit, how many windows after it are meant as well.
+_RUN = 32
 _LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
-_ROWS = "doc_id long, tag long, at int, hash long, more long, known boolean, alone boolean"
+_ROWS = "doc_id long, tag int, at long, hash long, more int, known boolean, alone boolean"
 
 
 def sliding(op: Callable, x: np.ndarray, width: int) -> np.ndarray:
@@ -50,12 +52,13 @@ def _grams(words: Words, k: int) -> np.ndarray:
     return out
 
 
-def _marked(words: Words, positions: pa.Array) -> np.ndarray:
-    """Which words a list of positions in each text points at."""
-    marks = np.zeros(len(words.hashes), bool)
+def _marked(words: Words, positions: pa.Array, width: int = 1) -> np.ndarray:
+    """Which words lie in windows of ``width`` words at a list of positions in each text."""
     counts = pa.compute.fill_null(pa.compute.list_value_length(positions), 0).to_numpy(zero_copy_only=False)
-    marks[np.repeat(words.first[:-1], counts) + pa.compute.list_flatten(positions).to_numpy(zero_copy_only=False)] = True
-    return marks
+    at = pa.compute.list_flatten(positions).to_numpy(zero_copy_only=False).astype(np.int64)
+    start = np.repeat(words.first[:-1], counts) + (at & (1 << _RUN) - 1)
+    n = len(words.hashes) + 1
+    return np.cumsum(np.bincount(start, minlength=n) - np.bincount(start + (at >> _RUN) + width, minlength=n))[: n - 1] > 0
 
 
 def _open_windows(words: Words, window: int, length: int, repeated: np.ndarray | None) -> np.ndarray:
@@ -103,9 +106,15 @@ class _Gathered:
         later[order[1:]] = same
         if not self.later_only:
             repeated[order[:-1]] = same
+        if self.later_only:  # neighbours that are settled travel as one row
+            run = np.zeros(len(order) + 1, bool)
+            run[1:-1] = later[1:] & later[:-1] & (at[1:] == at[:-1] + 1) & (doc_id[1:] == doc_id[:-1]) & (tag[1:] == tag[:-1])
+            first = np.flatnonzero(~run[:-1])
+            at = at[first] | (np.diff(np.append(first, len(order))) - 1 << _RUN)
+            doc_id, has_id, tag, hashes, more, later, repeated = (c[first] for c in (doc_id, has_id, tag, hashes, more, later, repeated))
         # what is settled needs no company: spread it over the partitions
         hashes = np.where(later, mix(hashes + at.astype(np.uint64) + doc_id.view(np.uint64)), hashes)
-        columns = [pa.array(doc_id, mask=~has_id), *map(pa.array, (tag, at, hashes.view(np.int64), more.view(np.int64), later | repeated, later))]
+        columns = [pa.array(doc_id, mask=~has_id), *map(pa.array, (tag, at, hashes.view(np.int64), more, later | repeated, later))]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "tag", "at", "hash", "more", "known", "alone"])
 
 
@@ -134,8 +143,8 @@ def _level(docs: DataFrame, window: int, before: int | None, length: int) -> Dat
                 if not len(at):
                     continue
                 hashes = gram_hashes(words.hashes, length)[at]
-                more = gram_hashes(mix(words.hashes), length)[at] if last else np.zeros(len(at), np.uint64)
-                gathered.add(ids[text], has_id[text], tag[text], (at - words.first[text]).astype(np.int32), hashes, more)
+                more = gram_hashes(mix(words.hashes), length)[at].astype(np.uint32).view(np.int32) if last else np.zeros(len(at), np.int32)
+                gathered.add(ids[text], has_id[text], tag[text], at - words.first[text], hashes, more)
                 if gathered.n > GATHERED:
                     yield gathered.flush()
         if gathered.n:
@@ -149,11 +158,21 @@ def _level(docs: DataFrame, window: int, before: int | None, length: int) -> Dat
     return found.groupBy(*_KEYS).agg(F.collect_list("at").alias("ats"))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, tag) of the documents whose whole text occurs earlier."""
+    ids = docs.select(*_KEYS, F.unhex(F.md5("text")).alias("digest"))
+    first = ids.groupBy("digest").agg(F.min(F.struct(*_KEYS)).alias("first"))
+    return ids.join(first, "digest").where(~F.struct(*_KEYS).eqNullSafe(F.col("first"))).select(*_KEYS).distinct()
+
+
+def _same(a: str, b: str) -> Column:
+    return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.tag") == F.col(f"{b}.tag"))
+
+
 def _with_positions(docs: DataFrame, level: DataFrame, how: str) -> DataFrame:
     """``docs`` in their order, each with its positions."""
-    ours, found = docs.alias("ours"), level.alias("found")
-    same = F.col("ours.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.col("ours.tag") == F.col("found.tag"))
-    return ours.join(found, same, how).select("ours.*", "found.ats").sortWithinPartitions(*_KEYS)
+    joined = docs.alias("ours").join(level.alias("found"), _same("ours", "found"), how)
+    return joined.select("ours.*", *(f"found.{c}" for c in level.columns if c not in _KEYS)).sortWithinPartitions(*_KEYS)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shortest: int = SHORTEST) -> DataFrame:
@@ -171,31 +190,32 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shortest: in
     n_words, n_removed and text (the words that stay, joined by one space).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("tag"), text.alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("tag"), text.alias("text"))
     length = min(shortest, window // 2)
     level, before = _level(docs, window, None, length), length
+    # a copy of a whole text is settled: its windows all occur earlier, and none of them is a first one
+    copies = _copies(docs)
+    level = level.alias("found").join(copies.alias("copies"), _same("found", "copies"), "left_anti")
     while before < window:
         length = min(2 * before, window)
         level, before = _level(_with_positions(docs, level, "inner"), window, before, length), length
 
+    level = level.withColumn("copy", F.lit(False)).unionByName(copies.select(*_KEYS, F.array().cast("array<long>").alias("ats"), F.lit(True).alias("copy")))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in chunks(batch["text"]):
                 part = batch.slice(a, b - a)
                 words = hash_words(part["text"])
-                n = len(words.hashes)
-                starts = np.append(np.flatnonzero(_marked(words, part["ats"])), n)
-                covered = np.zeros(n + window + 1, np.int64)
-                covered[starts] += 1
-                covered[starts + window] -= 1
-                stays = np.cumsum(covered)[:n] == 0
+                n_words = np.diff(words.first)
+                gone = part["copy"].fill_null(False).to_numpy(zero_copy_only=False) & (n_words >= window)
+                stays = ~_marked(words, part["ats"], window) & ~np.repeat(gone, n_words)
                 kept = np.append(0, np.cumsum(stays))[words.first]
                 length = (words.end - words.start)[stays] + 1
                 data = np.append(words.data, np.uint8(32))[ragged_ranges(words.start[stays], length)]
                 data[np.cumsum(length) - 1] = 32
                 ends = np.append(0, np.cumsum(length))[kept]
                 texts = pa.array([data[i : max(i, j - 1)].tobytes() for i, j in zip(ends, ends[1:], strict=False)], pa.binary()).cast(pa.string())
-                n_words = np.diff(words.first)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_words - np.diff(kept), pa.int64()), texts], ["doc_id", "n_words", "n_removed", "text"])
 
     return _with_positions(docs, level, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
