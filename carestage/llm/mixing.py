@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carestage.llm.shared import keep
+from carestage.session import keep
 from carestage.sources.tables import read_table
 
 #: Name of the branch that takes what has no branch of its own.
@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: dict, levels: list[Column], tokens: Co
     ``levels`` has the column that each level's names refer to.  The name "*"
     takes all values that have no entry of their own, NULL included; where
     there is no such entry, those rows are left out.  ``tokens`` counts a row's
-    tokens; rows with none are left out.
+    tokens; rows with none have their place in the order, but cost nothing.
 
     A source may be used up to ``epochs`` times, so a row can occur that often
     in the result.  Each epoch has its own order, set by ``seed``, and the last
@@ -118,7 +118,7 @@ def mix_sources(docs: DataFrame, weights: dict, levels: list[Column], tokens: Co
     # names of our own can't clash with the table's
     size, row = tokens.cast("long"), F.struct(*(docs[c].alias(n) for c, n in zip(docs.columns, names, strict=True)))
     place = F.xxhash64(*(docs[c] for c in docs.columns if c in ("doc_id", "text")))
-    rows = docs.select(row.alias("row"), _leaf(tree, levels).alias("leaf"), size.alias("tokens"), place.alias("place")).where("leaf IS NOT NULL AND tokens > 0")
+    rows = docs.select(row.alias("row"), _leaf(tree, levels).alias("leaf"), F.coalesce(size, F.lit(0)).alias("tokens"), place.alias("place")).where("leaf IS NOT NULL")
 
     def in_epoch(epoch: Column) -> Column:
         return F.xxhash64("place", F.lit(seed), epoch)
@@ -160,6 +160,5 @@ def mixed_documents(docs: DataFrame, weights: dict = DEFAULT_WEIGHTS, total: flo
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents of the default mix: doc_id, lang, source and number of words."""
-    docs = mixed_documents(read_table(spark, sf_dir, "documents"))
-    return docs.select("doc_id", "lang", "source", word_count(F.col("text")).cast("long").alias("n_words"))
+    """The documents of the default mix, each as often as it was drawn: doc_id, lang, source and n_chars."""
+    return mixed_documents(read_table(spark, sf_dir, "documents")).select("doc_id", "lang", "source", "n_chars")

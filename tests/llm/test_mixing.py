@@ -45,14 +45,16 @@ def test_each_source_gives_a_prefix_that_reaches_its_budget(rows):
 
 def test_odd_rows(spark, documents):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "word"), (4, "word"), (None, "x " * 50_000)]
-    assert sorted(str(r.doc_id) for r in mixed_documents(documents(rows), total=10**9).collect()) == sorted(["4", "4", "None"] * 2)
+    assert sorted(str(r.doc_id) for r in mixed_documents(documents(rows), total=10**9).collect()) == sorted(["1", "2", "3", "4", "4", "None"] * 2)
+    assert mixed_documents(documents(rows[:3])).count() == 0
     assert mixed_documents(documents([])).count() == 0
 
 
 def test_whole_table(spark, sf001):
     """Words by domain follow the weights: 2 to 3."""
-    mixed, all_ = source_mix(spark, sf001), spark.read.parquet(f"{sf001}/documents.parquet").select(word_count(F.col("text")).alias("n"))
-    words = {r.crawl: r.n for r in mixed.groupBy((F.col("source") == "src0").alias("crawl")).agg(F.sum("n_words").alias("n")).collect()}
+    all_ = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", word_count(F.col("text")).alias("n"))
+    mixed = source_mix(spark, sf001).join(all_, "doc_id")
+    words = {r.crawl: r.n for r in mixed.groupBy((F.col("source") == "src0").alias("crawl")).agg(F.sum("n").alias("n")).collect()}
     total = all_.agg(F.sum("n")).first()[0]
     shares = {name: w for name, (w, _) in DEFAULT_WEIGHTS.items()}
     assert words[False] >= 0.59 * total and words[False] + words[True] >= 0.98 * min(total, words[False] + words[True])
