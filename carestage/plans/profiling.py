@@ -37,33 +37,40 @@ class RawSchemaError(ValueError):
 
 
 def _long_form(df: DataFrame, first_id: int) -> DataFrame:
-    """One row per (row, column): the column's id and its value as text."""
-    entries = [
-        F.struct(F.lit(first_id + i).alias("column_id"), F.col(f"`{f.name}`").cast("string").alias("value"))
-        for i, f in enumerate(df.schema.fields)
-    ]
+    """One row per (row, column): the column's id, its value's digest, length and whether it is blank."""
+    entries = []
+    for i, f in enumerate(df.schema.fields):
+        value = F.col(f"`{f.name}`").cast("string")
+        entries.append(
+            F.struct(
+                F.lit(first_id + i).alias("column_id"),
+                F.unhex(F.md5(value.cast("binary"))).alias("digest"),
+                F.length(value).alias("length"),
+                F.coalesce(cf.is_blank_ascii(value), F.lit(False)).alias("blank"),
+            )
+        )
     return df.select(F.inline(F.array(*entries)))
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, blanks, distinct values and longest text per column.
 
-    Columns are numbered so the unpivoted rows carry a small integer instead
-    of table and column names; the names are attached to the small result.
+    The unpivoted rows carry a column number and a 16-byte digest, so long
+    texts such as page bodies never go through a shuffle; the columns' names
+    are attached to the small result.
     """
     names, parts = [], []
     for table, df in tables.items():
         parts.append(_long_form(df, len(names)))
         names += [(table, f.name, isinstance(f.dataType, T.StringType)) for f in df.schema.fields]
     long = reduce(DataFrame.unionByName, parts)
-    per_value = long.groupBy("column_id", "value").agg(F.count(F.lit(1)).alias("n"))
-    v = F.col("value")
+    per_value = long.groupBy("column_id", "digest", "length", "blank").agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("column_id").agg(
         F.sum("n").alias("row_count"),
-        F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
-        F.sum(F.when(v.isNotNull() & cf.is_blank_ascii(v), F.col("n"))).alias("blank_count"),
-        F.count(v).alias("distinct_count"),
-        F.max(F.length(v)).alias("max_length"),
+        F.sum(F.when(F.col("digest").isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(F.col("blank"), F.col("n"))).alias("blank_count"),
+        F.count("digest").alias("distinct_count"),
+        F.max("length").alias("max_length"),
     )
     spark = next(iter(tables.values())).sparkSession
     catalog = spark.createDataFrame(
