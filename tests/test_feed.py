@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carestage.plans import feed, staging
 from carestage.plans.reference_sql import reference_sql
 from carestage.schemas import MEDICARE_FEED_COLUMNS
-from carestage.sources.api import parse_feed_pages, read_api
+from carestage.sources.api import FeedApiReader, parse_feed_pages, read_api
 from carestage.sources.tables import read_table
 from tests.oracle import duck
 
@@ -69,6 +69,18 @@ def test_feed_reader_fetches_pages_in_parallel(spark):
     assert by[(500, 0)].prscrbr_geo_lvl is None
 
 
+@pytest.mark.parametrize("n_pages", [0, 1, 2, 5, 8])
+def test_reads_all_pages_up_to_the_empty_one(spark, n_pages):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(n_pages + 1):  # made-up pages; the last one is empty
+        with open(os.path.join(folder, f"page-{i * 2}.json"), "w") as f:
+            json.dump({"data": [{"Brnd_Name": f"b{i}"}] * 2 if i < n_pages else []}, f)
+    reader = FeedApiReader({"endpoint": f"file://{folder}", "page_size": "2", "retries": "0"})
+    assert [o for p in reader.partitions() for o in p.offsets] == [i * 2 for i in range(n_pages)]
+    if n_pages == 5:
+        assert read_api(spark, f"file://{folder}", page_size=2).count() == 10
+
+
 def test_earliest_usable_response_wins(spark):
     # made-up fetch log: a failed attempt, then two successful fetches of one page
     rows = [
