@@ -23,7 +23,7 @@ from carestage.sources.tables import read_table
 SKETCH_SIZE = 144
 #: Pairs at the wanted similarity that may share no bucket, at most.
 MISSED = 1e-4
-#: Times that a bucket's members are compared with two chosen ones.
+#: Times that a bucket's members are compared with two chosen ones, before those of buckets with several groups are searched.
 ROUNDS = 2
 
 
@@ -154,6 +154,46 @@ def confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+def _prefixes(nodes: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """The rarest shingles of each of ``nodes`` (node, root): node, root, n, at (rank in the set), shingle.
+
+    Two sets with ``percent`` % of their union in common share one of these.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in chunks(batch["text"]):
+                shingles, first = shingle_sets(batch["text"].slice(a, b - a), k)
+                owner = pa.array(np.repeat(np.arange(a, b), np.diff(first)))
+                yield pa.RecordBatch.from_arrays([batch["node"].take(owner), pa.array(shingles.view(np.int64))], ["node", "shingle"])
+
+    found = texts.join(nodes.select("node"), "node").select("node", "text").mapInArrow(explode, "node binary, shingle long")
+    found = keep(found, "shingles")
+    counted = found.join(found.groupBy("shingle").agg(F.count("*").alias("n_sets")), "shingle")
+    ranked = counted.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n_sets", "shingle"))).alias("ranked")).withColumn("n", F.size("ranked"))
+    rarest = F.slice("ranked", F.lit(1), F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+    entries = ranked.select("node", "n", F.posexplode(rarest).alias("at", "entry")).where("entry.n_sets > 1")
+    return entries.join(nodes, "node").select("node", "root", "n", "at", "entry.shingle")
+
+
+def _sharing(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets from different groups that may be similar enough, by their rarest shingles.
+
+    Sets are ranked alike, so nothing before the first common shingle is
+    shared, and what follows must suffice.  The smaller set's first common
+    shingle is thus among its very rarest; a template's shingles rank behind
+    them.  The largest group of a shingle is not paired with itself.
+    """
+    groups = entries.groupBy("shingle", "root").agg(F.count("*").alias("n_sets"))
+    largest = groups.groupBy("shingle").agg(F.max(F.struct("n_sets", "root")).alias("largest"), F.count("*").alias("n_groups")).where("n_groups > 1")
+    entries = keep(entries.join(largest, "shingle").select(*entries.columns, (F.col("root") == F.col("largest.root")).alias("main")), "rarest")
+    small = entries.where(f"at * {100 + percent} <= n * {100 - percent}")
+    enough = f"x.root <> y.root AND x.n <= y.n AND least(x.n - x.at, y.n - y.at) * {100 + percent} >= (x.n + y.n) * {percent}"
+    found = [x.alias("x").join(y.alias("y"), F.expr(f"x.shingle = y.shingle AND {enough}")) for x, y in ((small.where("NOT main"), entries), (small.where("main"), entries.where("NOT main")))]
+    one, two = (f.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")) for f in found)
+    return one.unionByName(two).distinct()
+
+
 def _link(docs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
     """(node, root) for the different sets that links join.
 
@@ -161,8 +201,9 @@ def _link(docs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
     compared with its most central one (the one with most company in all its
     buckets, such as the original of many copies) and with a random one.
     Buckets that still hold more than one group then get other random members
-    to compare with.  Similar documents share several buckets, so each link
-    has many chances to show, and one path of links is enough for a group.
+    to compare with.  That joins most groups.  The members of buckets that
+    hold several groups even then, such as documents made from one template,
+    are searched for all remaining pairs by their rarest shingles.
     """
     members = nodes.select("node", "id", "n_shingles", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("company")).where("company > 1")
@@ -194,7 +235,17 @@ def _link(docs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         roots = connected(links)
         members = members.join(chosen.select("key"), "key", "left_semi")
-    return roots
+    grouped = members.select("node", "key").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = grouped.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
+    left = keep(grouped.join(mixed, "key", "left_semi").select("node", "root").distinct(), "unsettled")
+    if left.isEmpty():
+        return roots
+    new = _sharing(_prefixes(left, texts, k, percent), percent)
+    new = keep(new if pairs is None else new.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    found = keep(confirm(new, texts, k, percent), "links")
+    if found.isEmpty():
+        return roots
+    return connected(found if links is None else links.unionByName(found))
 
 
 def _groups(docs: DataFrame, k: int, percent: int) -> DataFrame:

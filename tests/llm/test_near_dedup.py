@@ -54,6 +54,27 @@ def test_groups_equal_those_of_all_pairs(spark, documents, k, percent):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected_rows(rows, k, percent)
 
 
+def test_pairs_inside_a_template_family(spark, documents):
+    """Documents of one template are too different to be linked, but for a few pairs among them."""
+    rng = random.Random(3)
+    template = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(400):
+        words = list(template)
+        for at in rng.sample(range(0, 300, 10), 8):
+            words[at] = f"own{i}at{at}"
+        texts.append(" ".join(words))
+        if i % 10 == 0:
+            for at in range(25, 300, 40):
+                words[at] = f"other{i}at{at}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    want = expected_rows(rows, 3, 85)
+    assert sum(not r[3] for r in want) == 40
+    assert sorted((tuple(r) for r in near_duplicates(documents(rows), 3, 85).collect()), key=repr) == want
+
+
 def test_one_row_of_each_group_stays(spark, documents):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(4, text), (2, f"{text} more"), (2, f"{text} more"), (9, "other"), (2, "unlike"), (None, None), (None, None), (5, "")]
