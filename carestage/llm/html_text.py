@@ -4,8 +4,8 @@ Pages of one host are mostly filled-in copies of a template.  Some of them are
 aligned one after the other: parts that only some pages have become optional,
 neighbours that repeat become one repeated part, and texts that differ become
 slots.  The result is an expression without alternatives that all of them
-match.  The part of it that holds the running text is then cut out of every
-page of the host.
+match.  The part of it that holds all text but the template's own is then cut
+out of every page of the host.  A page that has other text beside it keeps that.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class Part:
     aside: bool = False
     optional: bool = False
     repeated: bool = False
-    size: int = 0  # characters of main text
+    size: int = 0  # characters of main text that is not the template's
 
     def expression(self) -> str:
         body = (self.text if self.text is not None else "#") if self.name == "#" else f"<{self.name}>{''.join(p.expression() for p in self.parts)}</>"
@@ -96,8 +96,28 @@ def read_page(html: str) -> Part:
     return reader.open[0]
 
 
-def _measure(part: Part) -> int:
-    part.size = 0 if part.aside else len("".join((part.text or "").split())) if part.name == "#" else sum(map(_measure, part.parts))
+def _own_texts(part: Part) -> Iterator[str]:
+    """The texts of a part that are not marked as something else, with single spaces."""
+    if part.name == "#":
+        if text := " ".join(part.text.split()):
+            yield text
+    elif not part.aside:
+        for p in part.parts:
+            yield from _own_texts(p)
+
+
+def template_texts(pages: list[str]) -> set[str]:
+    """Texts that all pages have, such as the site's name; none if the pages are all the same."""
+    different = set(pages)
+    return set.intersection(*(set(_own_texts(read_page(html))) for html in different)) if len(different) > 1 else set()
+
+
+def _measure(part: Part, template: set[str]) -> int:
+    if part.name == "#":
+        text = " ".join(part.text.split())
+        part.size = 0 if text in template else len(text)
+    else:
+        part.size = 0 if part.aside else sum(_measure(p, template) for p in part.parts)
     return part.size
 
 
@@ -137,19 +157,19 @@ def _align(a: list[Part], b: list[Part]) -> list[Part]:
 
 def learn_wrapper(pages: list[str]) -> Part:
     """Align pages one by one into an expression that all of them match."""
-    wrapper = None
+    wrapper, template = None, template_texts(pages)
     for html in pages:
         page = read_page(html)
-        _measure(page)
+        _measure(page, template)
         wrapper = page if wrapper is None else _merge(wrapper, page)
     return wrapper
 
 
 def main_part(wrapper: Part) -> list[str]:
-    """Names on the way to the smallest part that holds all the running text."""
+    """Names on the way to the smallest part that holds all text but the template's own."""
     path = []
     while True:
-        inner = [p for p in wrapper.parts if p.size >= 0.98 * wrapper.size > 0 and not p.repeated and p.name.split(".")[0] in _HOLDS]
+        inner = [p for p in wrapper.parts if p.size == wrapper.size > 0 and not p.repeated and p.name.split(".")[0] in _HOLDS]
         if not inner:
             return path
         wrapper = inner[0]

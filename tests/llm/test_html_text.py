@@ -37,6 +37,12 @@ def test_main_text(spark, copies):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_heading_beside_a_long_text(spark):
+    rows = [(i, f"http://host.example/{i}", f"<body><div class=top>Site name</div><article><h1>Title {i}</h1><div class=content><p>{f'word{i} ' * 2000}</div></article>") for i in range(5)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Title {i} " + " ".join([f"word{i}"] * 2000) for i in range(5)}
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
