@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import reduce
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -106,10 +107,11 @@ def _own_texts(part: Part) -> Iterator[str]:
             yield from _own_texts(p)
 
 
-def template_texts(pages: list[str]) -> set[str]:
-    """Texts that all pages have, such as the site's name; none if the pages are all the same."""
-    different = set(pages)
-    return set.intersection(*(set(_own_texts(read_page(html))) for html in different)) if len(different) > 1 else set()
+def template_texts(pages: list[Part]) -> set[str]:
+    """Texts that all pages have, such as the site's name; none if the pages have all the same texts."""
+    texts = [set(_own_texts(page)) for page in pages]
+    common = set.intersection(*texts)
+    return common if any(t != common for t in texts) else set()
 
 
 def _measure(part: Part, template: set[str]) -> int:
@@ -155,14 +157,17 @@ def _align(a: list[Part], b: list[Part]) -> list[Part]:
     return _fold(out)
 
 
+def _learn(pages: list[str]) -> tuple[Part, set[str]]:
+    read = [read_page(html) for html in pages]
+    template = template_texts(read)
+    for page in read:
+        _measure(page, template)
+    return reduce(_merge, read), template
+
+
 def learn_wrapper(pages: list[str]) -> Part:
     """Align pages one by one into an expression that all of them match."""
-    wrapper, template = None, template_texts(pages)
-    for html in pages:
-        page = read_page(html)
-        _measure(page, template)
-        wrapper = page if wrapper is None else _merge(wrapper, page)
-    return wrapper
+    return _learn(pages)[0]
 
 
 def main_part(wrapper: Part) -> list[str]:
@@ -187,12 +192,21 @@ def _texts(part: Part) -> Iterator[str]:
         yield "" if inline else " "
 
 
-def main_text(html: str, path: list[str]) -> str:
-    """The text of a page's main part; of the whole page where it has no such part."""
-    parts = [page := read_page(html)]
+def main_text(html: str, path: list[str], template: set[str]) -> str:
+    """The text of a page's main part.
+
+    The way to it ends where the page lacks the next part, or has text beside
+    it that is not the template's: pages that the wrapper was not learned from
+    may have another layout.
+    """
+    parts = [read_page(html)]
     for name in path:
-        parts = [p for part in parts for p in part.parts if p.name == name]
-    return " ".join("".join(t for part in parts or [page] for t in _texts(part)).split())
+        inner = [p for part in parts for p in part.parts if p.name == name]
+        beside = (t for part in parts for p in part.parts if p.name != name for t in _own_texts(p))
+        if not inner or any(t not in template for t in beside):
+            break
+        parts = inner
+    return " ".join("".join(t for part in parts for t in _texts(part)).split())
 
 
 def _host(url: Column) -> Column:
@@ -200,19 +214,19 @@ def _host(url: Column) -> Column:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper for each host of ``pages`` (url, html): host, path to the main part, expression.
+    """A wrapper for each host of ``pages`` (url, html): host, path to the main part, template's texts, expression.
 
     It is learned from at most SAMPLE pages of the host, those with the
-    smallest hashes.
+    smallest hashes.  :func:`main_text` checks it on every page.
     """
     own = pages.select(_host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"), F.xxhash64("url", "html").alias("order"))
     sample = own.withColumn("n", F.row_number().over(Window.partitionBy("host").orderBy("order"))).where(F.col("n") <= SAMPLE)
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper = learn_wrapper(rows.sort_values("order")["html"].tolist())
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "path": [main_part(wrapper)], "expression": [wrapper.expression()]})
+        wrapper, template = _learn(rows.sort_values("order")["html"].tolist())
+        return pd.DataFrame({"host": rows["host"].iloc[:1], "path": [main_part(wrapper)], "template": [sorted(template)], "expression": [wrapper.expression()]})
 
-    return sample.groupBy("host").applyInPandas(learn, "host string, path array<string>, expression string")
+    return sample.groupBy("host").applyInPandas(learn, "host string, path array<string>, template array<string>, expression string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -223,14 +237,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     space becomes single spaces.  Pages without a host share a wrapper.  NULL
     and empty pages, and pages without main text, have an empty text.
     """
-    wrappers = keep(learn_wrappers(pages), "wrappers").select("host", "path")
+    wrappers = keep(learn_wrappers(pages), "wrappers").select("host", "path", "template")
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, path: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py(), p.as_py()) for h, p in zip(html, path, strict=True)], pa.string())
+    def extract(html: pa.Array, path: pa.Array, template: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py(), p.as_py(), set(t.as_py())) for h, p, t in zip(html, path, template, strict=True)], pa.string())
 
     own = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host(F.col("url")).alias("host"))
-    found = own.join(wrappers, "host").select("page_id", "url", extract("html", "path").alias("text"))
+    found = own.join(wrappers, "host").select("page_id", "url", extract("html", "path", "template").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 

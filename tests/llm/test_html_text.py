@@ -43,6 +43,17 @@ def test_heading_beside_a_long_text(spark):
     assert got == {i: f"Title {i} " + " ".join([f"word{i}"] * 2000) for i in range(5)}
 
 
+def test_rare_layout_of_a_host(spark):
+    """A few pages have a second section beside the article."""
+    rows, want = [], {}
+    for i in range(200):
+        more = f"<section><p>More {i}</section>" if i % 20 == 0 else ""
+        rows.append((i, f"http://host.example/{i}", f"<body><div class=top>Site name</div><main><article><p>Text {i}</article>{more}</main>"))
+        want[i] = f"Text {i}" + (f" More {i}" if more else "")
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == want
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
