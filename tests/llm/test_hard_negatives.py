@@ -59,6 +59,6 @@ def test_no_usable_row(spark):
 
 
 def test_whole_table(spark, sf001):
-    rows = [(r.vec_id, r.embedding, None if r.label is None else (r.label + 1) % 10 if r.vec_id % 7 == 0 else r.label) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()]
-    want = expected_rows(rows)
-    assert want and result(hn.embedding_negatives(spark, sf001)) == want
+    vectors = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    want = expected_rows([tuple(r) for r in vectors.select("vec_id", "embedding", "label").collect()])
+    assert want and result(hn.hard_negatives(vectors)) == want
