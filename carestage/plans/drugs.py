@@ -97,6 +97,11 @@ def national(df: DataFrame) -> DataFrame:
     return df.where(F.col("geo_level") == NATIONAL)
 
 
+def latest_national(current: DataFrame) -> DataFrame:
+    """One national row for each drug: the latest, as padded geography names can leave several."""
+    return latest_per_key(national(current), ["drug_id"], [EXTRACTED_AT, RAW_ID])
+
+
 def states(df: DataFrame) -> DataFrame:
     return df.where(F.col("geo_level") == STATE)
 
@@ -120,7 +125,7 @@ def national_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     is_state = F.col("geo_level") == STATE
     per_drug = cur.where(is_nat | is_state).groupBy("drug_id").agg(
         F.count_if(is_nat).alias("__nat_rows"),
-        F.max(F.when(is_nat, F.col("tot_clms"))).alias("national_claims"),
+        F.max(F.when(is_nat, F.struct(EXTRACTED_AT, RAW_ID, "tot_clms")))["tot_clms"].alias("national_claims"),
         F.sum(F.when(is_state, F.col("tot_clms"))).alias("state_claims"),
         F.count_if(is_state).alias("state_rows"),
         F.sum("tot_clms").alias("mixed_total"),
@@ -137,7 +142,7 @@ def national_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_drugs_by_cost(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The ``limit`` national drugs with the highest total drug cost."""
-    nat = national(current_rows(spark, data_dir, ["brnd_name", "gnrc_name", "tot_drug_cst", "tot_clms"]))
+    nat = latest_national(current_rows(spark, data_dir, ["brnd_name", "gnrc_name", "tot_drug_cst", "tot_clms"]))
     nat = nat.where(F.col("tot_drug_cst").isNotNull())
     top = nat.orderBy(F.col("tot_drug_cst").desc(), F.col("drug_id").asc()).limit(limit)
     w = Window.orderBy(F.col("tot_drug_cst").desc(), F.col("drug_id").asc())
@@ -221,7 +226,7 @@ def state_top_drugs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 def senior_share_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of national claims and cost that falls to beneficiaries 65 and over."""
     cols = ["brnd_name", "gnrc_name", "tot_clms", "ge65_tot_clms", "tot_drug_cst", "ge65_tot_drug_cst", "is_ge65_suppressed"]
-    nat = national(current_rows(spark, data_dir, cols))
+    nat = latest_national(current_rows(spark, data_dir, cols))
     open_ = ~F.coalesce(F.col("is_ge65_suppressed"), F.lit(False))
     return nat.select(
         "drug_id",

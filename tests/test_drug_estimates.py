@@ -1,11 +1,14 @@
 """Jobs with approximate or open results, checked against brute force."""
 
+import tempfile
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from carestage.plans import drugs
 from carestage.plans.reference_sql import reference_sql
+from carestage.schemas import MEDICARE_FEED_COLUMNS
 from tests.oracle import duck
 
 
@@ -109,3 +112,20 @@ def test_anomaly_model_scores_every_usable_state_row(spark, sf001):
     out = drugs.drug_cost_anomaly_model(spark, sf001)
     assert {"geo_desc", "drug_id", "z_score", "is_anomaly"} <= set(out.columns)
     assert out.count() > 0
+
+
+def test_latest_national_row_counts(spark):
+    """One drug has two national rows; the later one, whose geography is padded oddly, has fewer claims."""
+    feed = spark.createDataFrame(
+        [("a", 1, "National", "100", "50"), ("b", 2, "National\t", "40", "20"), ("c", 3, "Ohio", "7", "5")],
+        "_airbyte_raw_id string, at long, prscrbr_geo_desc string, tot_clms string, tot_drug_cst string",
+    )
+    missing = {c: F.lit(None).cast("string") for c in MEDICARE_FEED_COLUMNS if c not in feed.columns}
+    level = F.when(F.col("prscrbr_geo_desc") == "Ohio", "State").otherwise("National")
+    feed = feed.withColumns(missing | {"_airbyte_extracted_at": F.timestamp_seconds("at"), "brnd_name": F.lit("x"), "gnrc_name": F.lit("y"), "prscrbr_geo_lvl": level}).drop("at")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed.write.parquet(f"{folder}/medicare_data.parquet")
+    (row,) = drugs.national_state_reconciliation(spark, folder).collect()
+    assert (row.national_claims, row.state_claims, row.difference, row.mixed_total) == (40, 7, 33, 147)
+    assert [(r.rank, r.tot_clms) for r in drugs.top_drugs_by_cost(spark, folder).collect()] == [(1, 40)]
+    assert drugs.senior_share_by_drug(spark, folder).count() == 1

@@ -1,7 +1,6 @@
 """Incremental sync and the paged feed reader."""
 
 import json
-import os
 import tempfile
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from carestage.plans import feed, staging
 from carestage.plans.reference_sql import reference_sql
 from carestage.schemas import MEDICARE_FEED_COLUMNS
-from carestage.sources.api import FeedApiReader, parse_feed_pages, read_api
+from carestage.sources.api import FeedApiReader, FeedApiStreamReader, failed_pages, fetch_pages, parse_feed_pages, read_api, record_responses
 from carestage.sources.tables import read_table
 from tests.oracle import duck
 
@@ -51,34 +50,56 @@ def test_sync_appends_only_new_keys_once(spark, data_root, folder):
     assert spark.table("raw.medicare_data").count() == len(rows)
 
 
-def test_feed_reader_fetches_pages_in_parallel(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # made-up feed pages for the test; page 1000 is missing and fails
-    pages = {
-        0: {"meta": {}, "data": [{"Brnd_Name": " A ", "GNRC_NAME": "x", "Tot_Clms": 12}, 7]},
-        500: {"meta": {}, "data": [{"brnd_name": "B", "prscrbr_geo_lvl": None}]},
-        1500: {"meta": {}, "data": []},
-    }
-    for off, body in pages.items():
-        with open(os.path.join(folder, f"page-{off}.json"), "w") as f:
-            json.dump(body, f)
-    recs = read_api(spark, f"file://{folder}", pages=4, page_size=500, partitions=3).collect()
-    by = {(r.page_offset, r.record_index): r for r in recs}
-    assert set(by) == {(0, 0), (500, 0)}
+def made_up_responses(spark, pages):
+    """Invented responses (page_offset, fetch_id, status, body), fetched a second apart."""
+    rows = [(offset, i, status, body if isinstance(body, str) else json.dumps(body)) for offset, i, status, body in pages]
+    df = spark.createDataFrame(rows, "page_offset long, fetch_id long, status_code int, body string")
+    return df.withColumn("fetched_at", F.timestamp_seconds(F.col("fetch_id") + 0.25))
+
+
+def test_recorded_pages_are_fetched_in_parallel(spark):
+    folder = "file://" + tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    # page 1000 is missing, page 2000 failed
+    pages = [
+        (0, 1, 200, {"meta": {}, "data": [{"Brnd_Name": " A ", "GNRC_NAME": "x", "Tot_Clms": 12}, 7]}),
+        (500, 2, 500, "<html>"),
+        (500, 3, 200, {"meta": {}, "data": [{"brnd_name": "B", "prscrbr_geo_lvl": None}]}),
+        (500, 4, 200, {"data": [{"brnd_name": "later"}]}),
+        (1500, 5, 200, {"data": [{"brnd_name": "C"}]}),
+        (2000, 6, 429, "wait"),
+        (2500, 7, 200, {"meta": {}, "data": []}),
+    ]
+    record_responses(made_up_responses(spark, pages), folder)
+    fetched = fetch_pages(spark, folder, partitions=3)
+    assert fetched.rdd.getNumPartitions() == 3
+    by = {(r.page_offset, r.record_index): r for r in read_api(spark, folder, partitions=3).collect()}
+    assert set(by) == {(0, 0), (500, 0), (1500, 0)}
     assert by[(0, 0)].brnd_name == " A " and by[(0, 0)].gnrc_name == "x" and by[(0, 0)].tot_clms == "12"
-    assert by[(500, 0)].prscrbr_geo_lvl is None
+    assert by[(500, 0)].brnd_name == "B" and by[(500, 0)].prscrbr_geo_lvl is None
+    assert by[(500, 0)].fetched_at.microsecond == 250_000
+    assert sorted(tuple(r) for r in failed_pages(fetched).collect()) == [(1000, 1, 404), (2000, 1, 429)]
 
 
 @pytest.mark.parametrize("n_pages", [0, 1, 2, 5, 8])
-def test_reads_all_pages_up_to_the_empty_one(spark, n_pages):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for i in range(n_pages + 1):  # made-up pages; the last one is empty
-        with open(os.path.join(folder, f"page-{i * 2}.json"), "w") as f:
-            json.dump({"data": [{"Brnd_Name": f"b{i}"}] * 2 if i < n_pages else []}, f)
-    reader = FeedApiReader({"endpoint": f"file://{folder}", "page_size": "2", "retries": "0"})
-    assert [o for p in reader.partitions() for o in p.offsets] == [i * 2 for i in range(n_pages)]
-    if n_pages == 5:
-        assert read_api(spark, f"file://{folder}", page_size=2).count() == 10
+def test_reads_all_pages_up_to_the_empty_one(monkeypatch, n_pages):
+    asked = []
+
+    def fetch(self, offset):  # an invented web feed, whose every other request fails once
+        asked.append(offset)
+        if asked.count(offset) == 1 and offset % 4 == 0:
+            return 500, "busy"
+        return 200, json.dumps({"data": [{"Brnd_Name": "b"}] * 2 if offset < 2 * n_pages else []})
+
+    monkeypatch.setattr("carestage.sources.api._HttpPages._fetch", fetch)
+    monkeypatch.setattr("carestage.sources.api.time.sleep", lambda _: None)
+    reader = FeedApiReader({"endpoint": "https://feed.invalid/data", "page_size": "2"})
+    parts = reader.partitions()
+    assert [o for p in parts for o in p.offsets] == [i * 2 for i in range(n_pages)]
+    statuses = [r[3] for p in parts for r in reader.read(p)]
+    assert statuses.count(200) == n_pages
+    later = FeedApiStreamReader({"endpoint": "https://feed.invalid/data", "page_size": "2"})
+    assert later.latestOffset() == {"next": 2 * n_pages}
+    assert [o for p in later.partitions({"next": 2}, {"next": 2 * n_pages}) for o in p.offsets] == [i * 2 for i in range(1, n_pages)]
 
 
 def test_earliest_usable_response_wins(spark):
