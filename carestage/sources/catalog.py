@@ -99,11 +99,26 @@ def register_raw(spark: SparkSession, table: str, path: str) -> str:
     if spark.catalog.tableExists(name) and _location(spark, name) == _qualified(spark, path):
         spark.catalog.refreshTable(name)
         return name
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _unregister(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet")
     return name
 
 
+def register_pieces(spark: SparkSession, table: str, folder: str, pieces: Sequence[str]) -> str:
+    """Register the files in several subfolders of ``folder`` as ``raw.<table>``."""
+    ensure_raw_namespace(spark)
+    name = raw_name(table)
+    _unregister(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{folder}/{{{','.join(pieces)}}}`")
+    return name
+
+
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Forget what ``name`` stands for; its files stay."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
+
+
 def _location(spark: SparkSession, name: str) -> str | None:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"].rstrip("/") if rows else None
