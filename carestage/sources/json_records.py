@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,3 +41,22 @@ def flatten_records(df: DataFrame, col: str, schema: T.ArrayType | str | None =
         exploded = df.select(*keep, F.posexplode(arr).alias("__pos", "__rec"))
         return exploded.select(*keep, (F.col("__pos") + 1).cast("bigint").alias(index_col), "__rec.*")
     return df.select(*keep, F.inline(arr))
+
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines of text exports as file_name, line_number (from 1) and line, large files split across tasks.
+
+    Records are parsed from the lines afterwards, so that unreadable ones can
+    be traced to their place.  In a folder of subfolders ``file_name=<name>``,
+    each holds one export, which may lie there in several files.
+
+    A task numbers the lines of its part of a file.  Only how many lines each
+    part has is gathered, from which the numbers of the later parts follow.
+    """
+    text = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+    name = F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_name")
+    rows = text.select(name.cast("string").alias("file_name"), F.struct("_metadata.file_path", "_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    parts = rows.groupBy("file_name", "part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return rows.join(starts, "part").select("file_name", (F.col("id") + F.col("shift")).alias("line_number"), "line")

@@ -12,6 +12,7 @@ TABLES = (
     "medicare_data",
     "drug_api_pages",
     "icd_11",
+    "icd_11_release",
     "hospital_general_info",
     "outpatient_charges_2011",
     "outpatient_charges_2012",
