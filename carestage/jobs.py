@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import disease_codes, drugs, feed, hospitals, inpatient, outpatient, profiling, quality, staging
+from carestage.plans import disease_codes, drugs, feed, hospitals, inpatient, loading, outpatient, profiling, quality, staging
 from carestage.streaming import feed as feed_stream
 
 JOBS = {
@@ -79,6 +79,8 @@ JOBS = {
     "sync_drug_feed": feed.sync_drug_feed,
     "upsert_drug_feed": feed.upsert_drug_feed,
     "drug_record_history": feed.drug_record_history,
+    "withdraw_feed_delivery": loading.withdraw_feed_delivery,
+    "adopt_classification_release": loading.adopt_classification_release,
     "stream_stage_prescriptions": feed_stream.stream_stage_prescriptions,
     "stream_drug_feed_dedup": feed_stream.stream_drug_feed_dedup,
     "stream_class_totals": feed_stream.stream_class_totals,

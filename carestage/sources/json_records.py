@@ -43,20 +43,33 @@ def flatten_records(df: DataFrame, col: str, schema: T.ArrayType | str | None =
     return df.select(*keep, F.inline(arr))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines of text exports as file_name, line_number (from 1) and line, large files split across tasks.
+def export_lines(text: DataFrame) -> DataFrame:
+    """Lines read as ``value`` with the file, and the part of it, that they are in.
 
-    Records are parsed from the lines afterwards, so that unreadable ones can
-    be traced to their place.  In a folder of subfolders ``file_name=<name>``,
-    each holds one export, which may lie there in several files.
+    An export may lie in several files of a folder ``file_name=<name>``.
+    """
+    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]*$", 1)
+    name = F.when(folder != "", folder).otherwise(F.col("_metadata.file_name"))
+    return text.select(name.alias("file_name"), F.struct("_metadata.file_path", "_metadata.file_block_start").alias("part"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """file_name, line_number (from 1) and line of :func:`export_lines`.
 
     A task numbers the lines of its part of a file.  Only how many lines each
-    part has is gathered, from which the numbers of the later parts follow.
+    part has is gathered, from which the numbers in later parts follow.
     """
-    text = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
-    name = F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_name")
-    rows = text.select(name.cast("string").alias("file_name"), F.struct("_metadata.file_path", "_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    rows = lines.withColumn("id", F.monotonically_increasing_id())
     parts = rows.groupBy("file_name", "part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
     return rows.join(starts, "part").select("file_name", (F.col("id") + F.col("shift")).alias("line_number"), "line")
+
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Numbered lines of text exports, large files split across tasks.
+
+    Records are parsed from the lines afterwards, so that unreadable ones can
+    be traced to their place.
+    """
+    return number_lines(export_lines(spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))))

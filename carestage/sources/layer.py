@@ -84,6 +84,20 @@ class RawLayer:
             new[table] = [*new.get(table, []), *self._write(table, rows, split.get(table))]
         return self._commit(new)
 
+    def without(self, table: str, part: str) -> DataFrame:
+        """``table`` without the rows that :meth:`reload` brought in as ``part``."""
+        pieces = self.pieces()
+        left = [p for p in pieces[table] if p not in pieces.get(part, [])]
+        return self.spark.read.parquet(*(f"{self.folder}/{p}" for p in left)) if left else self.read(table).limit(0)
+
+    def reload(self, table: str, part: str, rows: DataFrame) -> int:
+        """Replace the rows of ``table`` that came in earlier as ``part``, which is also kept as a table, by ``rows``."""
+        pieces = self.pieces()
+        others = [p for p in pieces[table] if p not in pieces.get(part, [])]
+        pieces[part] = self._write(part, rows)
+        pieces[table] = others + pieces[part]
+        return self._commit(pieces)
+
     def take_out(self, table: str, condition: Column, into: str) -> int:
         """Move the rows of ``table`` that meet ``condition`` to table ``into``; returns how many.
 

@@ -1,47 +1,31 @@
 """Continuous ingest of inpatient export files.
 
-Each arriving file is read whole (export files are bounded in size), split
-into lines numbered by position, and parsed and flattened with the same
-rules as the batch job.  Each micro-batch writes its flat rows and its
-quarantined lines into its own ``batch=<id>`` folders, overwritten if the
-batch is replayed, so a restart neither loses nor repeats a file's rows.
+Arriving files are split into lines, numbered by position, and parsed and
+flattened with the same rules as the batch job; a large file is read by many
+tasks.  Each micro-batch writes its flat rows and its quarantined lines into
+its own ``batch=<id>`` folders, overwritten if the batch is replayed, so a
+restart neither loses nor repeats a file's rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carestage.plans.inpatient import FLAT_COLUMNS, flatten_lines, quarantine_lines
+from carestage.sources.json_records import export_lines, number_lines
 from carestage.streaming.feed import BATCH, run_until_done
 
 
-def export_file_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Lines of export files arriving in ``landing``: file_name, line_number, line."""
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .load(landing)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    )
-    parts = F.split(F.col("value"), "\n")
-    lines = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("file_name", F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line"
-    )
-
-
 def ingest_inpatient_stream(spark: SparkSession, landing: str, state_dir: str) -> None:
-    """Parse, flatten and quarantine export files as they arrive."""
+    """Parse, flatten and quarantine the export files in ``landing`` as they arrive."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        flatten_lines(batch).write.mode("overwrite").parquet(f"{state_dir}/flat/{BATCH}={batch_id}")
-        quarantine_lines(batch).write.mode("overwrite").parquet(f"{state_dir}/quarantine/{BATCH}={batch_id}")
-        batch.unpersist()
+        lines = number_lines(batch)
+        flatten_lines(lines).write.mode("overwrite").parquet(f"{state_dir}/flat/{BATCH}={batch_id}")
+        quarantine_lines(lines).write.mode("overwrite").parquet(f"{state_dir}/quarantine/{BATCH}={batch_id}")
 
-    writer = export_file_stream(spark, landing).writeStream.foreachBatch(write_batch)
-    run_until_done(writer, f"{state_dir}/_checkpoint")
+    text = spark.readStream.option("lineSep", "\n").text(landing)
+    run_until_done(export_lines(text).writeStream.foreachBatch(write_batch), f"{state_dir}/_checkpoint")
 
 
 def read_ingested(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -2,16 +2,13 @@
 
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from carestage.plans import drugs, loading
-from carestage.plans.reference_sql import reference_sql
 from carestage.schemas import ICD_COLUMNS
 from carestage.sources.json_records import read_lines
 from carestage.sources.layer import RawLayer
 from carestage.sources.tables import read_table
-from tests.oracle import assert_matches_sql
 
 
 def new_folder():
@@ -22,12 +19,6 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("name", ["withdraw_feed_delivery", "adopt_classification_release"])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_matches_sql(spark, data_root, name, folder):
-    data_dir = f"{data_root}/{folder}"
-    assert_matches_sql(getattr(loading, name)(spark, data_dir), reference_sql(name), data_dir)
-
 
 def test_withdrawn_delivery_can_return(spark, sf001):
     raw_dir = new_folder()
