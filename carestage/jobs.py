@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import disease_codes, drugs, feed, hospitals, inpatient, loading, outpatient, profiling, quality, staging
+from carestage.plans import disease_codes, drugs, feed, hospitals, inpatient, json_schema, loading, mart, outpatient, profiling, quality, staging
 from carestage.streaming import feed as feed_stream
 
 JOBS = {
@@ -89,4 +89,10 @@ JOBS = {
     "inpatient_outpatient_payment_gap": inpatient.inpatient_outpatient_payment_gap,
     "feed_delivery_reconciliation": feed.feed_delivery_reconciliation,
     "hospital_quality_vs_payment": outpatient.hospital_quality_vs_payment,
+    "build_hospital_mart": mart.build_hospital_mart,
+    "hospital_price_index": mart.hospital_price_index,
+    "payment_change_drivers": mart.payment_change_drivers,
+    "cheapest_brand_costs": drugs.cheapest_brand_costs,
+    "chapter_code_coverage": disease_codes.chapter_code_coverage,
+    "discover_json_schema": json_schema.discover_json_schema,
 }

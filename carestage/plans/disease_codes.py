@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestage.functions.text import jaccard, minhash, word_set, words
-from carestage.plans.staging import staged_disease_codes
+from carestage.plans.staging import disease_codes_model, staged_disease_codes
+from carestage.sources.tables import read_table
 
 
 def _codes(staged: DataFrame) -> DataFrame:
@@ -163,3 +164,28 @@ def title_near_duplicates(
     )
     pairs = same.unionByName(cross)
     return pairs.groupBy("code_a", "code_b").agg(F.max("similarity").cast("double").alias("similarity"))
+
+
+def chapter_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chapter of the newest release: codes, and those that titles of other chapters cite."""
+    return citations_by_chapter(disease_codes_model(read_table(spark, data_dir, "icd_11_release")))
+
+
+def citations_by_chapter(staged: DataFrame) -> DataFrame:
+    """Codes of each chapter, and how many of them occur in the title of another chapter's code.
+
+    Words of titles are looked up in the set of codes.  Of the chapters that
+    cite a code only the least and the greatest are kept: if both are the
+    code's own chapter, no other one cites it.  A NULL chapter is one of its own.
+    """
+    coded = staged.where("icd_code <> ''")
+    word = F.explode(F.regexp_extract_all("disease_title", F.lit("[A-Za-z0-9.]+"), F.lit(0))).alias("word")
+    words = coded.select("chapter_number", word).select("chapter_number", F.btrim("word", F.lit(".")).alias("icd_code")).distinct()
+    chapter = F.struct("chapter_number")
+    cited = words.join(_codes(staged), "icd_code").groupBy("icd_code").agg(F.min(chapter).alias("least"), F.max(chapter).alias("greatest"))
+    codes = coded.select("chapter_number", "icd_code").distinct().join(cited, "icd_code", "left")
+    from_elsewhere = F.col("least").isNotNull() & ~(F.col("least").eqNullSafe(chapter) & F.col("greatest").eqNullSafe(chapter))
+    counted = codes.select("chapter_number", F.lit(1).alias("code"), from_elsewhere.cast("int").alias("cited"))
+    # chapters without a code count as well
+    every = staged.select("chapter_number").distinct().select("chapter_number", F.lit(0).alias("code"), F.lit(0).alias("cited"))
+    return counted.unionByName(every).groupBy("chapter_number").agg(F.sum("code").alias("codes"), F.sum("cited").alias("cited_codes"))

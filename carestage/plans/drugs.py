@@ -456,3 +456,20 @@ def drug_spend_by_state_and_class(spark: SparkSession, data_dir: str) -> DataFra
     per = per.withColumn("cost_per_claim", F.when(F.col("claims") > 0, F.col("cost") / F.col("claims")))
     ranked = rank_within_groups(per, ["drug_class"], "cost_per_claim", "state_rank", descending=True)
     return ranked.select("geo_desc", "drug_class", "drugs", "claims", "cost", "cost_per_claim", "state_rank")
+
+
+def cheapest_brand_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and generic with two drugs or more: what they cost, and would cost at the cheapest one's rate.
+
+    A drug's rate is its cost for a 30-day fill; of equal rates the least
+    drug_id counts.  Rows without a usable cost or number of fills are left out.
+    """
+    cost, fills = F.col("tot_drug_cst"), F.col("tot_30day_fills")
+    current = states(current_rows(spark, data_dir, ["gnrc_name", "tot_drug_cst", "tot_30day_fills"]))
+    # NaN counts as greater than infinity
+    usable = current.where(F.col("gnrc_name").isNotNull() & (cost >= 0) & (cost < float("inf")) & (fills > 0) & (fills < float("inf")))
+    groups = usable.groupBy("geo_desc", "gnrc_name").agg(
+        F.count("*").alias("drugs"), F.sum(cost).alias("cost"), F.min(F.struct((cost / fills).alias("rate"), "drug_id")).alias("cheapest"), F.sum(fills).alias("fills")
+    )
+    rate = F.col("cheapest.rate")
+    return groups.where("drugs >= 2").select("geo_desc", "gnrc_name", "drugs", "cost", F.col("cheapest.drug_id").alias("cheapest_drug_id"), rate.alias("cheapest_rate"), (rate * F.col("fills")).alias("cost_at_cheapest"))
