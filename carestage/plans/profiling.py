@@ -1,8 +1,8 @@
 """Profiles of the landed raw tables: what cleaning has to deal with.
 
-Wide tables are unpivoted into (column, value) rows and aggregated twice:
-first per distinct value (combined map-side), then per column.  One pass
-profiles every column, instead of one distinct-count per column.
+Plain counts of all columns of a table come from one aggregation without a
+shuffle of rows.  For distinct values, cells are unpivoted into (column, hash)
+rows, so that one shuffle serves every column.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,42 +36,45 @@ class RawSchemaError(ValueError):
     """A landed table lacks a declared column or has it with another type."""
 
 
-def _long_form(df: DataFrame, first_id: int) -> DataFrame:
-    """One row per (row, column): the column's id, its value's digest, length and whether it is blank."""
-    entries = []
-    for i, f in enumerate(df.schema.fields):
-        value = F.col(f"`{f.name}`").cast("string")
-        entries.append(
-            F.struct(
-                F.lit(first_id + i).alias("column_id"),
-                F.unhex(F.md5(value.cast("binary"))).alias("digest"),
-                F.length(value).alias("length"),
-                F.coalesce(cf.is_blank_ascii(value), F.lit(False)).alias("blank"),
-            )
+def _texts(df: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`").cast("string") for c in df.columns]
+
+
+def _counts(df: DataFrame, first_id: int) -> DataFrame:
+    """Rows, NULLs, blanks and longest text of each column of one table."""
+    entries = [
+        F.struct(
+            F.lit(first_id + i).alias("column_id"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count(value).alias("filled"),
+            F.count_if(cf.is_blank_ascii(value)).alias("blank_count"),
+            F.max(F.length(value)).alias("max_length"),
         )
-    return df.select(F.inline(F.array(*entries)))
+        for i, value in enumerate(_texts(df))
+    ]
+    return df.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+
+
+def _digests(df: DataFrame, first_id: int) -> DataFrame:
+    """One row per filled cell: the column's id and 128 bits of hashes."""
+    entries = [F.struct(F.lit(first_id + i).alias("column_id"), F.xxhash64(F.lit(1), v).alias("h1"), F.xxhash64(F.lit(2), v).alias("h2"), v.isNotNull().alias("filled")) for i, v in enumerate(_texts(df))]
+    return df.select(F.inline(F.array(*entries))).where("filled").drop("filled")
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, blanks, distinct values and longest text per column.
 
-    The unpivoted rows carry a column number and a 16-byte digest, so long
-    texts such as page bodies never go through a shuffle; the columns' names
-    are attached to the small result.
+    Only distinct values need a shuffle.  For these, cells become rows of a
+    column number and two hashes, so long texts such as page bodies never
+    travel; the columns' names are attached to the small result.
     """
-    names, parts = [], []
+    names, counts, digests = [], [], []
     for table, df in tables.items():
-        parts.append(_long_form(df, len(names)))
+        counts.append(_counts(df, len(names)))
+        digests.append(_digests(df, len(names)))
         names += [(table, f.name, isinstance(f.dataType, T.StringType)) for f in df.schema.fields]
-    long = reduce(DataFrame.unionByName, parts)
-    per_value = long.groupBy("column_id", "digest", "length", "blank").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("column_id").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("digest").isNull(), F.col("n"))).alias("null_count"),
-        F.sum(F.when(F.col("blank"), F.col("n"))).alias("blank_count"),
-        F.count("digest").alias("distinct_count"),
-        F.max("length").alias("max_length"),
-    )
+    distinct = reduce(DataFrame.unionByName, digests).distinct().groupBy("column_id").agg(F.count("*").alias("distinct_count"))
+    per_column = reduce(DataFrame.unionByName, counts).withColumn("null_count", F.col("row_count") - F.col("filled")).join(distinct, "column_id", "left")
     spark = next(iter(tables.values())).sparkSession
     catalog = spark.createDataFrame(
         [(i, t, c, s) for i, (t, c, s) in enumerate(names)],
