@@ -50,8 +50,9 @@ class Branch:
         return [leaf for b in self.branches for leaf in b.leaves()] if self.branches else [self]
 
     def count(self, supply: dict[tuple[str, ...], float]) -> float:
+        """Set how many tokens it and its branches can give, and return it; a weight of 0 gives none."""
         self.supply = sum(b.count(supply) for b in self.branches) if self.branches else supply.get(self.path, 0.0)
-        return self.supply
+        return self.supply if self.weight > 0 else 0.0
 
     def share_out(self, budget: float) -> None:
         """Divide a budget among the branches by weight.

@@ -21,6 +21,13 @@ def test_shortages_go_to_siblings_first():
     assert set(budgets({}, None).values()) == {0}
 
 
+def test_branches_without_weight_supply_nothing():
+    weights = {"a": (1, {"x": 1, "y": 0}), "b": (1, {"x": 1}), "c": (0, {"x": 1})}
+    supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000, ("c", "x"): 500}
+    found = {leaf.path: leaf.budget for leaf in token_budgets(Branch.of(weights), supply, 800, 1)}
+    assert found == {("a", "x"): 10, ("a", "y"): 0, ("b", "x"): 790, ("c", "x"): 0}
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     sizes = [("a", "x", 300), ("a", "y", 100), ("b", "x", 900), ("b", None, 200), ("c", "x", 50)]
