@@ -6,7 +6,7 @@ Run one from the command line with ``python -m carestage <job> <data_dir>``.
 
 from __future__ import annotations
 
-from carestage.plans import disease_codes, drugs, feed, hospitals, inpatient, json_schema, loading, mart, outpatient, profiling, quality, staging
+from carestage.plans import disease_codes, drugs, feed, hospitals, inpatient, json_schema, loading, mart, outpatient, profiling, quality, spending, staging
 from carestage.streaming import feed as feed_stream
 
 JOBS = {
@@ -95,4 +95,5 @@ JOBS = {
     "cheapest_brand_costs": drugs.cheapest_brand_costs,
     "chapter_code_coverage": disease_codes.chapter_code_coverage,
     "discover_json_schema": json_schema.discover_json_schema,
+    "state_care_spending": spending.state_care_spending,
 }
