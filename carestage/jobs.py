@@ -93,6 +93,7 @@ JOBS = {
     "hospital_price_index": mart.hospital_price_index,
     "payment_change_drivers": mart.payment_change_drivers,
     "cheapest_brand_costs": drugs.cheapest_brand_costs,
+    "drug_cost_as_reported": drugs.drug_cost_as_reported,
     "chapter_code_coverage": disease_codes.chapter_code_coverage,
     "discover_json_schema": json_schema.discover_json_schema,
     "state_care_spending": spending.state_care_spending,

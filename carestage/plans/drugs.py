@@ -473,3 +473,31 @@ def cheapest_brand_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rate = F.col("cheapest.rate")
     return groups.where("drugs >= 2").select("geo_desc", "gnrc_name", "drugs", "cost", F.col("cheapest.drug_id").alias("cheapest_drug_id"), rate.alias("cheapest_rate"), (rate * F.col("fills")).alias("cost_at_cheapest"))
+
+
+def drug_cost_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, what each geography's drugs were known to cost, and why that changed.
+
+    A change comes from drugs delivered for the first time, or from revisions
+    of known ones.  Months and geographies without a delivery have no row.
+    Costs that are missing or not finite count as 0.
+    """
+    geography, cost = ["geo_level", "geo_desc"], F.col("tot_drug_cst")
+    known = staged_with_geography(read_table(spark, data_dir, "medicare_data")).where("drug_id IS NOT NULL")
+    usable = F.coalesce(F.when(F.abs(cost) < float("inf"), cost), F.lit(0.0)).alias("cost")
+    month = F.date_format(EXTRACTED_AT, "yyyy-MM").alias("month")
+    latest = known.groupBy(*geography, "drug_id", month).agg(F.max(F.struct(EXTRACTED_AT, RAW_ID, usable))["cost"].alias("cost"))
+    # at most one row for each month
+    before = F.lag("cost").over(Window.partitionBy(*geography, "drug_id").orderBy("month"))
+    changes = latest.withColumn("before", before).groupBy("month", *geography).agg(
+        F.count_if(F.col("before").isNull()).alias("new_drugs"),
+        F.coalesce(F.sum(F.when(F.col("before").isNull(), F.col("cost"))), F.lit(0.0)).alias("new_cost"),
+        F.count_if(F.col("cost") != F.col("before")).alias("revised_drugs"),
+        F.coalesce(F.sum(F.col("cost") - F.col("before")), F.lit(0.0)).alias("revised_cost"),
+    )
+    closing = F.sum(F.col("new_cost") + F.col("revised_cost")).over(Window.partitionBy(*geography).orderBy("month"))
+    cents = lambda c: (F.round(c, 2) + F.lit(0.0))  # no negative zero
+    totals = changes.withColumn("closing", closing).withColumn("opening", F.col("closing") - F.col("new_cost") - F.col("revised_cost"))
+    return totals.select(
+        "month", *geography, cents("opening").alias("opening_cost"), "new_drugs", cents("new_cost").alias("new_cost"), "revised_drugs", cents("revised_cost").alias("revised_cost"), cents("closing").alias("closing_cost")
+    )
