@@ -151,8 +151,17 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return _encoders[key]
 
 
+def arrow_uri(folder: str) -> str:
+    """``folder``, named as Spark does, in the way that Arrow's file systems know it."""
+    scheme, _, path = folder.partition(":")
+    if scheme in ("file", "dbfs"):
+        # dbfs: is mounted as a folder on every machine
+        return ("/dbfs/" if scheme == "dbfs" else "/") + path.lstrip("/")
+    return f"s3:{path}" if scheme in ("s3a", "s3n") else folder
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("file:/", "/", 1).replace("///", "/") if folder.startswith("file:") else folder)
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = END_ID) -> None:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from carestage.llm.token_files import Encoder, document_tokens, tokenize_corpus, tokenizer_file
+from carestage.llm.token_files import Encoder, arrow_uri, document_tokens, tokenize_corpus, tokenizer_file
 
 JSON = tokenizer_file()
 PLAIN = Tokenizer.from_str(JSON)
@@ -46,6 +46,11 @@ def test_files_hold_every_document_in_order(spark, documents):
     assert sorted(got, key=lambda r: r[1]) == expected_rows(rows)
 
 
+def test_folders_are_named_for_arrow():
+    named = {"file:///a/b": "/a/b", "file:/a:b": "/a:b", "file:/a/b": "/a/b", "/a/b": "/a/b", "dbfs:/a/b": "/dbfs/a/b", "s3a://bucket/a": "s3://bucket/a", "hdfs://host:8020/a": "hdfs://host:8020/a", "gs://bucket/a": "gs://bucket/a"}
+    assert {folder: arrow_uri(folder) for folder in named} == named
+
+
 def test_empty_table(spark, documents):
     assert tokenize_corpus(documents([]), JSON).count() == 0
 
