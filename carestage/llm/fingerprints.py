@@ -154,7 +154,8 @@ def _node_pairs(distinct: DataFrame, bits: int, block: int) -> DataFrame:
         split = distinct.select(_node(depth).alias("node"), _node(depth + STEP).alias("child")).join(large, "node", "left_semi")
         split = keep(split.groupBy("node", "child").agg(F.count("*").alias("n")), "nodes")
         one, two = (split.select(F.col("node").alias(c), F.col("child").alias(f"child_{c}"), F.col("n").alias(f"n_{c}")) for c in "ab")
-        close = (F.bit_count(F.col("child_a").bitwiseXOR(F.col("child_b"))) <= bits) & (F.col("child_a") <= F.col("child_b"))
+        once = (F.col("a") != F.col("b")) | (F.col("child_a") <= F.col("child_b"))
+        close = (F.bit_count(F.col("child_a").bitwiseXOR(F.col("child_b"))) <= bits) & once
         found = pairs.select("a", "b").join(one, "a").join(two, "b").where(close)
         pairs = keep(found.select(F.col("child_a").alias("a"), F.col("child_b").alias("b"), F.greatest("n_a", "n_b").alias("largest")), "node-pairs")
         depth += STEP
